@@ -1,0 +1 @@
+"""Streaming and incremental ingest: monthly means, pairing, quarantine and audit."""
