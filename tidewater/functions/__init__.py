@@ -30,3 +30,18 @@ __all__ = [
     "parse_sensor_time", "round_half_up", "split_fields", "strip_to_number",
     "two_decimals", "unicode_trim", "unquote_trim", "week_start",
 ]
+
+
+def fence(df):
+    """Return ``df`` with its columns produced by a generator node.
+
+    Catalyst pushes filters below projections by inlining the projected
+    expressions into the predicate. For a long chain of string parsing, a
+    filter on a derived column would re-run the whole chain inside the
+    predicate once for every reference. A filter on a generator's output
+    cannot be pushed below it, so the derived columns are computed once and
+    later filters and projections read them as plain columns.
+    """
+    from pyspark.sql import functions as F
+
+    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))

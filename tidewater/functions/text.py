@@ -10,15 +10,18 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Characters at or below U+0020: what Java's String.trim removes.
-_EDGE_CONTROL = r"^[\x00-\x20]+|[\x00-\x20]+\z"
 # Any Unicode white space, used where text is split on "white space".
 _EDGE_UNICODE_WS = r"(?U)^\s+|\s+\z"
 
 
+# Characters at or below U+0020 (what Java's String.trim removes), as a
+# literal set for btrim, which trims without a regular expression.
+_CONTROL_CHARS = "".join(chr(c) for c in range(0x21))
+
+
 def control_trim(col: Column) -> Column:
     """Trim characters at or below U+0020 from both ends (Java ``String.trim``)."""
-    return F.regexp_replace(col, _EDGE_CONTROL, "")
+    return F.btrim(col, F.lit(_CONTROL_CHARS))
 
 
 def unicode_trim(col: Column) -> Column:
@@ -28,7 +31,9 @@ def unicode_trim(col: Column) -> Column:
 
 def unquote_trim(col: Column) -> Column:
     """Drop one leading and one trailing double quote, then trim."""
-    return control_trim(F.regexp_replace(col, r'^"|"\z', ""))
+    head = F.when(col.startswith('"'), F.substr(col, F.lit(2))).otherwise(col)
+    drop_last = F.when(head.endswith('"'), F.lit(1)).otherwise(F.lit(0))
+    return control_trim(F.substr(head, F.lit(1), F.length(head) - drop_last))
 
 
 def split_fields(line: Column) -> Column:
@@ -37,7 +42,7 @@ def split_fields(line: Column) -> Column:
     Quotes are not special. This matches the positional reader of the raw
     files: a line ``a,b,,`` has two fields.
     """
-    return F.split(F.regexp_replace(control_trim(line), r",+\z", ""), ",", -1)
+    return F.split(F.rtrim(control_trim(line), F.lit(",")), ",", -1)
 
 
 def field(fields: Column, index: int) -> Column:

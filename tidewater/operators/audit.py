@@ -55,7 +55,7 @@ def missing_data_audit(csv_lines: DataFrame) -> DataFrame:
 def station_file_inventory(csv_lines: DataFrame) -> DataFrame:
     """Per csv file: station, kind and year from its name, and how many of its
     lines became readings or were rejected."""
-    c = classify_lines(csv_lines, "compat")
+    c = classify_lines(csv_lines, "compat", ["file_path", "file_name", "reason"])
     per_file = (c.groupBy("file_path", "file_name")
                 .agg(F.count(F.lit(1)).alias("n_lines"),
                      F.count_if(F.col("reason").isNull()).alias("n_readings"),
@@ -118,7 +118,8 @@ def duplicate_readings(readings: DataFrame) -> DataFrame:
 
 def out_of_year_rows(csv_lines: DataFrame) -> DataFrame:
     """Readings whose calendar year differs from the year in their file name."""
-    c = classify_lines(csv_lines, "compat").filter(F.col("reason").isNull())
+    c = classify_lines(csv_lines, "compat", ["file_path", "file_name", "line_no", "ts", "station", "kind",
+                                             "reason"]).filter(F.col("reason").isNull())
     named = with_name_parts(c.select("file_path", "file_name", "line_no", "ts", "station", "kind")
                             .withColumnRenamed("station", "_station").withColumnRenamed("kind", "_kind"))
     return (named.filter(F.col("file_year").isNotNull() & (F.year("ts") != F.col("file_year")))

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidewater.functions import fence
 from tidewater.functions.text import field, split_fields, strip_to_number, unquote_trim
 from tidewater.functions.time import parse_sensor_time
 from tidewater.sources.file_names import is_csv_name
@@ -38,7 +39,7 @@ def _code_kind(code: Column) -> Column:
     return F.when(code.endswith("wq"), F.lit("wq")).when(code.endswith("met"), F.lit("met"))
 
 
-def classify_lines(lines: DataFrame, mode: str = "compat") -> DataFrame:
+def classify_lines(lines: DataFrame, mode: str = "compat", columns: list[str] | None = None) -> DataFrame:
     """Every csv line with its selected fields, typed reading and outcome.
 
     Adds ``n_fields``, ``station``, ``kind``, ``ts_text``, ``temp_text``,
@@ -46,6 +47,9 @@ def classify_lines(lines: DataFrame, mode: str = "compat") -> DataFrame:
     split on every comma after a control-character trim, trailing empty fields
     do not count, and each field loses one outer quote at each end and is
     trimmed. The code must end in ``wq`` or ``met`` (case-sensitive).
+
+    ``columns`` limits the output (and the work) to the columns a caller
+    needs; the result is fenced so later filters read the computed columns.
     """
     fields = split_fields(F.col("line"))
     staged = lines.withColumn("_f", fields)
@@ -65,15 +69,18 @@ def classify_lines(lines: DataFrame, mode: str = "compat") -> DataFrame:
         "temp_text": F.when(k == "wq", unquote_trim(field(f, TEMP_FIELD["wq"])))
                       .when(k == "met", unquote_trim(field(f, TEMP_FIELD["met"]))),
     })
-    selected = (F.col("n_fields") >= MIN_FIELDS) & k.isNotNull()
+    # The parsers are NULL-safe and stay outside conditional wrappers: inside a
+    # CASE branch Spark would not share the parsers' repeated subexpressions.
+    # ``reason`` decides which rows are readings.
     staged = staged.withColumns({
-        "ts": F.when(selected, parse_sensor_time(F.col("ts_text"))),
-        "temp_c": F.when(selected, strip_to_number(F.col("temp_text"), mode)),
+        "ts": parse_sensor_time(F.col("ts_text")),
+        "temp_c": strip_to_number(F.col("temp_text"), mode),
     })
     reason = (F.when(F.col("n_fields") < MIN_FIELDS, F.lit(REASON_SHORT))
               .when(k.isNull(), F.lit(REASON_CODE))
               .when(F.col("ts").isNull() | F.col("temp_c").isNull(), F.lit(REASON_PARSE)))
-    return staged.withColumn("reason", reason).drop("_f", "_c")
+    out = staged.withColumn("reason", reason).drop("_f", "_c")
+    return fence(out.select(*(columns or out.columns)))
 
 
 SELECTED_COLUMNS = ["file_path", "line_no", "station", "kind", "ts_text", "temp_text"]
@@ -83,7 +90,7 @@ REJECTED_COLUMNS = ["file_path", "line_no", "file_name", "line", "reason"]
 
 def select_sensor_rows(csv_lines: DataFrame) -> DataFrame:
     """Water and air rows with station, kind, time text and temperature text."""
-    c = classify_lines(csv_lines)
+    c = classify_lines(csv_lines, "compat", SELECTED_COLUMNS + ["n_fields"])
     return (c.filter((F.col("n_fields") >= MIN_FIELDS) & F.col("kind").isNotNull())
             .select(*SELECTED_COLUMNS))
 
@@ -94,12 +101,13 @@ def clean_readings(csv_lines: DataFrame, mode: str = "compat") -> DataFrame:
     ``mode="compat"`` strips every non-numeric character from the temperature
     (flags fuse into values); ``mode="standard"`` removes ``<...>`` flags first.
     """
-    return classify_lines(csv_lines, mode).filter(F.col("reason").isNull()).select(*READING_COLUMNS)
+    return (classify_lines(csv_lines, mode, READING_COLUMNS + ["reason"])
+            .filter(F.col("reason").isNull()).select(*READING_COLUMNS))
 
 
 def rejected_rows(csv_lines: DataFrame) -> DataFrame:
     """Every line the compat cleaner does not keep, with the first failing test."""
-    return classify_lines(csv_lines, "compat").filter(F.col("reason").isNotNull()).select(*REJECTED_COLUMNS)
+    return classify_lines(csv_lines, "compat", REJECTED_COLUMNS).filter(F.col("reason").isNotNull())
 
 
 def fused_flag_values(csv_lines: DataFrame) -> DataFrame:
@@ -109,7 +117,7 @@ def fused_flag_values(csv_lines: DataFrame) -> DataFrame:
     is needed: a row is reported when exactly one cleaner keeps it or both keep
     it with different temperatures.
     """
-    c = classify_lines(csv_lines, "compat")
+    c = classify_lines(csv_lines, "compat", SELECTED_COLUMNS + ["n_fields", "ts", "temp_c"])
     selected = c.filter((F.col("n_fields") >= MIN_FIELDS) & F.col("kind").isNotNull())
     ts_ok = F.col("ts").isNotNull()
     compat = F.when(ts_ok, F.col("temp_c"))

@@ -3,7 +3,8 @@
 Column order differs between files (some air files move the temperature, some
 name the time column differently), so each file's positions come from its
 header line. Headers are one row per file; the data lines are joined to them on
-``file_path`` and their cells parsed with Spark's CSV parser.
+``file_path`` and their cells parsed with Spark's CSV parser, only as wide as
+the widest position any header names.
 """
 
 from __future__ import annotations
@@ -11,16 +12,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidewater.functions import fence
 from tidewater.functions.text import control_trim, csv_header_names, unicode_trim
 from tidewater.functions.time import parse_sensor_time
+from tidewater.session import ensure_checkpoint_dir
 from tidewater.sources.file_names import with_name_parts
 
 TIME_HEADER = "datetimestamp"
 TEMP_HEADER = {"wq": "temp", "met": "atemp"}
 POSITIONAL = {"ts": 2, "wq": 6, "met": 7}  # where the positional reader looks
-# Cells parsed by the CSV parser per data line; positions past this use a
-# quote-aware split instead, so wide files are still read correctly.
-CSV_WIDTH = 64
+# Header tables up to this many files are broadcast to the data lines; larger
+# ones are joined with a shuffle on the file path.
+MAX_BROADCAST_FILES = 2_000_000
 _CSV_OPTIONS = {"sep": ",", "quote": '"', "escape": '"', "mode": "PERMISSIVE"}
 
 # Cell texts pandas reads as missing by default, plus the empty cell.
@@ -55,44 +58,67 @@ def readable_files(csv_lines: DataFrame) -> DataFrame:
     return file_headers(csv_lines).filter(F.col("ts_pos").isNotNull())
 
 
-def _cell(line: Column, cells: Column, pos: Column) -> Column:
-    """Cell ``pos`` of a CSV line: from the parsed struct when it is within the
-    parsed width, else from a quote-aware split (empty cells are NULL)."""
-    parsed = F.get(cells, pos)
-    wide = F.get(F.split(line, r',(?=(?:[^"]*"[^"]*")*[^"]*\z)', -1), pos)
-    wide = F.when(wide.rlike(r'\A".*"\z'),
-                  F.regexp_replace(F.regexp_replace(wide, r'^"|"\z', ""), '""', '"')).otherwise(wide)
-    return F.when(pos < CSV_WIDTH, parsed).otherwise(F.when(wide != "", wide))
+def csv_cells(line: Column) -> Column:
+    """All cells of a CSV line, split on commas outside double quotes.
+
+    Lines without a quote take a plain split; only quoted lines pay for the
+    quote-aware pattern. A quoted cell is unquoted (a doubled quote stands for
+    one); empty cells are NULL.
+    """
+    quoted = F.split(line, r',(?=(?:[^"]*"[^"]*")*[^"]*\z)', -1)
+    cells = F.when(line.contains('"'), quoted).otherwise(F.split(line, ",", -1))
+
+    def unquote(cell: Column) -> Column:
+        bare = F.when(cell.rlike(r'\A".*"\z'),
+                      F.regexp_replace(F.substr(cell, F.lit(2), F.length(cell) - 2), '""', '"')).otherwise(cell)
+        return F.when(bare != "", bare)
+
+    return F.transform(cells, unquote)
 
 
-def scan_by_header(csv_lines: DataFrame) -> DataFrame:
+def _width_and_size(heads: DataFrame) -> tuple[int, int]:
+    """Number of files and the number of cells a data line must be parsed into."""
+    row = heads.agg(F.count(F.lit(1)).alias("n"),
+                    F.max(F.greatest("ts_pos", F.coalesce("temp_pos", F.lit(0)))).alias("w")).first()
+    return int(row["n"]), int(row["w"] or 0) + 1
+
+
+def scan_by_header(csv_lines: DataFrame, max_broadcast_files: int = MAX_BROADCAST_FILES) -> DataFrame:
     """Data rows of readable water and air files, read by header name.
 
     Returns ``file_path, line_no, station, kind, ts, temp_text``. The time cell
     is parsed with the sensor time rule (NULL when it fails; the row stays);
     the temperature cell is kept exactly as written, NULL when the column or
     cell is absent or empty. Blank lines are not data rows.
+
+    The header table (one row per file) is stored once below the shared
+    folder; its row count decides whether it is broadcast to the data lines or
+    joined with a shuffle, and its widest position sets how many cells the CSV
+    parser produces per line.
     """
-    heads = readable_files(csv_lines)
+    spark = csv_lines.sparkSession
+    ensure_checkpoint_dir(spark)
+    heads = readable_files(csv_lines).checkpoint(eager=True)
+    n_files, width = _width_and_size(heads)
+    side = F.broadcast(heads) if n_files <= max_broadcast_files else heads
     data = (csv_lines.filter((F.col("line_no") > 1) & (unicode_trim(F.col("line")) != ""))
             .select("file_path", "line_no", "line"))
-    joined = data.join(heads, "file_path", "inner")
-    schema = ", ".join(f"c{i} string" for i in range(CSV_WIDTH))
+    joined = data.join(side, "file_path", "inner")
+    schema = ", ".join(f"c{i} string" for i in range(width))
     parsed = F.from_csv(F.col("line"), schema, _CSV_OPTIONS)
     # Each step is its own projection so the parsed cells are computed once
     # per line and later expressions refer to them by column.
-    staged = joined.withColumn("_cells", F.array(*[parsed[f"c{i}"] for i in range(CSV_WIDTH)]))
+    staged = joined.withColumn("_cells", F.array(*[parsed[f"c{i}"] for i in range(width)]))
     staged = staged.select(
         "file_path", "line_no", "station", "kind",
-        _cell(F.col("line"), F.col("_cells"), F.col("ts_pos")).alias("_ts_cell"),
-        F.when(F.col("temp_pos").isNotNull(),
-               _cell(F.col("line"), F.col("_cells"), F.col("temp_pos"))).alias("_temp_cell"))
+        F.get(F.col("_cells"), F.col("ts_pos")).alias("_ts_cell"),
+        F.get(F.col("_cells"), F.col("temp_pos")).alias("_temp_cell"))
     staged = staged.withColumn("_ts_text", control_trim(F.col("_ts_cell")))
-    return staged.select(
+    return fence(staged.select(
         "file_path", "line_no", "station", "kind",
         parse_sensor_time(F.col("_ts_text")).alias("ts"),
         F.when(F.col("_temp_cell") != "", F.col("_temp_cell")).alias("temp_text"),
-    )
+    ))
 
 
 def is_missing(temp_text: Column) -> Column:

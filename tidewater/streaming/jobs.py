@@ -29,7 +29,7 @@ from tidewater.functions.numeric import decimal_sum_parts, mean_from_parts
 from tidewater.functions.text import control_trim, unicode_trim
 from tidewater.functions.time import month_start, parse_sensor_time
 from tidewater.operators.cleaning import REJECTED_COLUMNS, classify_lines, scan_station_files
-from tidewater.operators.header_scan import NA_TOKENS, file_headers
+from tidewater.operators.header_scan import NA_TOKENS, csv_cells, file_headers
 from tidewater.session import path_exists, shared_dir
 from tidewater.sources.file_names import folder_of
 from tidewater.sources.sinks import write_parquet
@@ -93,7 +93,8 @@ def _run(queries) -> None:
 
 
 def _readings_and_rejections(lines: DataFrame) -> DataFrame:
-    return classify_lines(scan_station_files(lines), "compat")
+    return classify_lines(scan_station_files(lines), "compat",
+                          ["file_path", "line_no", "file_name", "line", "station", "kind", "ts", "temp_c", "reason"])
 
 
 def _parts(value: Column, prefix: str = "") -> list[Column]:
@@ -228,15 +229,6 @@ def stream_monthly_means_watermarked(spark: SparkSession, tables_dir: str, out_d
 
 # --- completeness audit ----------------------------------------------------------
 
-_CELL_SPLIT = r',(?=(?:[^"]*"[^"]*")*[^"]*\z)'
-
-
-def _unquote_cell(cell: Column) -> Column:
-    unquoted = F.when(cell.rlike(r'\A".*"\z'),
-                      F.regexp_replace(F.regexp_replace(cell, r'^"|"\z', ""), '""', '"')).otherwise(cell)
-    return F.when(unquoted != "", unquoted)
-
-
 def stream_station_audit(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                          max_files_per_trigger: int | None = None) -> DataFrame:
     """Maintain the completeness audit per station while raw files stream in.
@@ -260,8 +252,8 @@ def stream_station_audit(spark: SparkSession, tables_dir: str, out_dir: str | No
                  .trigger(availableNow=True).start())
 
     data = csv.filter((F.col("line_no") > 1) & (unicode_trim(F.col("line")) != ""))
-    cells = data.select("file_path", F.posexplode(F.split(F.col("line"), _CELL_SPLIT, -1)).alias("pos", "raw"))
-    cells = cells.withColumn("cell", _unquote_cell(F.col("raw"))).withColumn("_t", control_trim(F.col("cell")))
+    cells = data.select("file_path", F.posexplode(csv_cells(F.col("line"))).alias("pos", "cell"))
+    cells = cells.withColumn("_t", control_trim(F.col("cell")))
     cells = cells.select("file_path", "pos", parse_sensor_time(F.col("_t")).alias("ts"),
                          (F.col("cell").isNull() | F.col("cell").isin(*NA_TOKENS)).alias("missing"))
     per_position = (cells.groupBy("file_path", "pos")
@@ -333,7 +325,8 @@ def merge_deliveries(spark: SparkSession, lines: DataFrame, store: str) -> None:
     merge replaces exactly the folders it contains: merging a folder again
     rewrites the same rows and changes nothing, and folders merge in any order.
     """
-    readings = classify_lines(scan_station_files(lines), "compat").filter(F.col("reason").isNull())
+    readings = classify_lines(scan_station_files(lines), "compat",
+                              ["file_path", "station", "kind", "ts", "temp_c", "reason"]).filter(F.col("reason").isNull())
     contributions = (readings.groupBy(folder_of(F.col("file_path")).alias("folder"), "station", "kind",
                                       month_start(F.col("ts")).alias("period"))
                      .agg(*_parts(F.col("temp_c"))))
