@@ -24,12 +24,12 @@ from tidewater.sources.sinks import (
     write_lines,
     write_parquet,
 )
-from tidewater.sources.tables import read_table
+from tidewater.sources.tables import read_table, spread_partitions
 
 
 def csv_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Lines of raw files named ``*.csv``."""
-    return cleaning.scan_station_files(read_table(spark, tables_dir, "sensor_lines"))
+    """Lines of raw files named ``*.csv``, spread over the cores for parsing."""
+    return spread_partitions(cleaning.scan_station_files(read_table(spark, tables_dir, "sensor_lines")))
 
 
 def compat_readings(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -43,3 +43,18 @@ def read_text_files(spark: SparkSession, path: str, glob: str = "*.csv") -> Data
                     F.col("_metadata.file_name").alias("file_name"),
                     F.lit(None).cast("int").alias("line_no"),
                     F.col("value").alias("line")))
+
+
+def spread_partitions(df: DataFrame) -> DataFrame:
+    """Spread a scan over the cluster when it yields fewer partitions than cores.
+
+    A table stored as a few large row groups scans as a few tasks, leaving
+    most cores idle during line parsing. Below the default parallelism the
+    rows are dealt round-robin over that many partitions; a large table
+    already has more scan partitions than cores and is returned unchanged,
+    so no shuffle is added at scale.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df

@@ -33,7 +33,7 @@ from tidewater.operators.header_scan import NA_TOKENS, csv_cells, file_headers
 from tidewater.session import path_exists, shared_dir
 from tidewater.sources.file_names import folder_of
 from tidewater.sources.sinks import write_parquet
-from tidewater.sources.tables import SCHEMAS, table_path
+from tidewater.sources.tables import SCHEMAS, spread_partitions, table_path
 
 PART_COLUMNS = ("sum_dec", "n", "n_dec", "sum_double")
 
@@ -53,7 +53,10 @@ def sensor_line_stream(spark: SparkSession, source: str, max_files_per_trigger:
     hpath = jvm.org.apache.hadoop.fs.Path(source)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if fs.exists(hpath) and fs.getFileStatus(hpath).isFile():
-        return reader.option("pathGlobFilter", hpath.getName()).parquet(hpath.getParent().toString())
+        # A single file arrives as one partition per batch; deal its rows over
+        # the cores so parsing runs in parallel.
+        stream = reader.option("pathGlobFilter", hpath.getName()).parquet(hpath.getParent().toString())
+        return stream.repartition(spark.sparkContext.defaultParallelism)
     return reader.parquet(source)
 
 
@@ -354,7 +357,7 @@ def monthly_means_incremental_merge(spark: SparkSession, tables_dir: str, out_di
     """
     source = table_path(tables_dir, "sensor_lines")
     home = stream_home(spark, "monthly_means_incremental_merge", source, out_dir)
-    lines = spark.read.schema(SCHEMAS["sensor_lines"]).parquet(source)
+    lines = spread_partitions(spark.read.schema(SCHEMAS["sensor_lines"]).parquet(source))
     merge_deliveries(spark, lines, f"{home}/contributions")
     write_parquet(merged_monthly_means(spark, f"{home}/contributions"), f"{home}/monthly")
     return spark.read.parquet(f"{home}/monthly")
