@@ -10,7 +10,7 @@ stored result instead of recomputing the raw scan.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions.time import month_text
@@ -257,6 +257,33 @@ def _trends_from_raw(spark: SparkSession, tables_dir: str, out: str) -> DataFram
     return stored
 
 
+def trends_without_late_starters(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Seasonal trends from raw files over stations whose record starts before 2022.
+
+    The project's notes say to leave late-starting stations out of trend work:
+    their few years cannot show a trend and their months would still pull the
+    pooled air-water line. They are removed from the paired months before the
+    fit, so the fit, the residuals and the trends all ignore them; the first
+    reading of each station comes from the same monthly aggregation, so the
+    raw lines are scanned once. Writes the paired table, the trends and the
+    report.
+    """
+    out = job_output_dir(spark, "trends_without_late_starters", out_dir)
+    months = pairing.kind_month_means(compat_readings(spark, tables_dir))
+    # A station's first reading is the least first time of its months; the
+    # window runs over station-months, at most 12 per year of record.
+    first = F.min("first_ts").over(Window.partitionBy("station"))
+    kept = (months.withColumn("station_first_ts", first)
+            .filter((F.col("station_first_ts") < F.lit(audit.LATE_START).cast("timestamp_ntz"))
+                    & (F.col("n_air") > 0) & (F.col("n_water") > 0)))
+    write_parquet(kept.select(*PAIRED_COLUMNS), f"{out}/paired")
+    adjusted = _adjusted(spark.read.parquet(f"{out}/paired"))
+    write_parquet(trend.seasonal_mann_kendall(adjusted, "compat"), f"{out}/trends")
+    stored = spark.read.parquet(f"{out}/trends")
+    write_lines(summary.report_text(summary.format_trend_report(stored)).coalesce(1), f"{out}/report")
+    return stored
+
+
 def station_trends_from_raw(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Which stations are warming and how fast: raw files through monthly
     means, pairing and air removal to seasonal trends (compat); writes the

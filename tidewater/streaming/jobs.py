@@ -36,6 +36,9 @@ from tidewater.sources.sinks import write_parquet
 from tidewater.sources.tables import SCHEMAS, spread_partitions, table_path
 
 PART_COLUMNS = ("sum_dec", "n", "n_dec", "sum_double")
+# Layout version of the streaming state and tables; a change of the state
+# schema must bump it so old checkpoints are never resumed with new code.
+STATE_VERSION = 1
 
 
 # --- source and bookkeeping -------------------------------------------------------
@@ -65,7 +68,7 @@ def stream_home(spark: SparkSession, job: str, source: str, out_dir: str | None)
     if out_dir:
         return out_dir.rstrip("/")
     key = hashlib.sha1(source.encode()).hexdigest()[:16]
-    return f"{shared_dir(spark)}/tidewater/streams/{job}/{key}"
+    return f"{shared_dir(spark)}/tidewater/streams/v{STATE_VERSION}/{job}/{key}"
 
 
 def _batch_writer(path: str):
