@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions.numeric import round_half_up, two_decimals
+from tidewater.operators.medians import exact_median
 from tidewater.operators.trend import STATUS_OK, VARIABLES
 from tidewater.sources.stage_text import REPORT_NAMES
 
@@ -83,10 +84,13 @@ def trend_class_counts(trends: DataFrame, direction: str = "tau") -> DataFrame:
 
 def median_slope(trends: DataFrame) -> DataFrame:
     """Exact median Sen slope per variable over ok rows (mean of the middle two
-    for an even count). The group is one value per station, so its size is the
-    station count, not the raw volume."""
-    return (ok_rows(trends).groupBy("variable")
-            .agg(F.median("sen_slope").alias("median_sen_slope")))
+    for an even count).
+
+    Each variable is one group holding a value per station; the distributed
+    exact median ranks only the values a quantile sketch brackets, so no task
+    holds a whole variable's slopes.
+    """
+    return exact_median(ok_rows(trends), ["variable"], "sen_slope", "median_sen_slope")
 
 
 def approx_median_slope(trends: DataFrame, accuracy: int = APPROX_ACCURACY) -> DataFrame:
