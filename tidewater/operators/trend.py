@@ -11,7 +11,7 @@ season with ``n`` points in date order:
 
 Two modes give the totals:
 
-- ``compat`` reproduces the numbers of the original MapReduce job: variance is
+- ``compat`` keeps the figures the project has always published: variance is
   the sum of each season's variance rounded to two decimals, tau is the plain
   mean of the seasons' taus, ``Z = (S + 1) / sqrt(V)``, and only the .05 label
   is reachable. Adding 1 whatever the sign of S favours upward trends: two

@@ -116,7 +116,7 @@ def seasonal_tau_standard(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def trend_significance_compat(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """S, variance, Z and label with the original continuity term and rounding."""
+    """S, variance, Z and label in compat form: continuity term +1, variance rounded per season."""
     return trend.trend_significance(seasonal_series(spark, tables_dir), "compat")
 
 
@@ -131,7 +131,7 @@ def sen_slope(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def seasonal_mann_kendall_compat(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The seasonal Mann-Kendall test reproducing the original job's numbers."""
+    """The seasonal Mann-Kendall test in compat form, keeping the project's published figures."""
     return trend.seasonal_mann_kendall(series_rows(spark, tables_dir), "compat")
 
 
