@@ -16,23 +16,19 @@ from __future__ import annotations
 import json
 import os
 from collections import defaultdict
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
-import regex
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm.common import map_rows, table
+from tidewater.llm.common import OUTPUT_ROWS, map_rows, table
 from tidewater.llm.segments import SegmentEncoder
 
-# How byte-level tokenizers cut a text into words before merging.
-WORDS = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
-         r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
-
 _NEVER = float("inf")
 _MAX_ARCS = 2_000_000
-_MAX_WORDS = 300_000
 
 
 def byte_letters() -> dict[str, int]:
@@ -67,10 +63,6 @@ class TokenizationAutomaton:
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         for content, number in self.special.items():
             self.labels[number] = content.encode()
-        self._cut = regex.compile(
-            "(" + "|".join(regex.escape(s) for s in sorted(self.special, key=len, reverse=True)) + ")"
-        ) if self.special else None
-        self._words = regex.compile(WORDS)
 
         self._merge: dict[tuple[int, int], int] = {}
         self._born = [-1] * size
@@ -92,7 +84,6 @@ class TokenizationAutomaton:
         for label in self.tokens:
             for start in (label[:1], label[:2]):
                 self._reach[start] = max(self._reach[start], len(label))
-        self._known: dict[str, bytes] = {}
 
     def _follows(self, left: int, right: int, before: float = _NEVER) -> bool:
         """Whether ``right`` may follow ``left`` once the merges up to ``before`` have been applied.
@@ -111,7 +102,7 @@ class TokenizationAutomaton:
             else:
                 return True
 
-    def _encode_word(self, word: bytes) -> list[int]:
+    def encode_word(self, word: bytes) -> list[int]:
         """Ids of one word: follow arcs, longest label first, and step back where none leads on.
 
         A prefix has one correct sequence only, so a place left once is not tried again.
@@ -148,36 +139,17 @@ class TokenizationAutomaton:
             arcs.clear()
         return ids
 
-    def _encode_plain(self, text: str) -> bytes:
-        out, known = [], self._known
-        for word in self._words.findall(text):
-            ids = known.get(word)
-            if ids is None:
-                ids = np.array(self._encode_word(word.encode("utf-8", "replace")), "<u4").tobytes()
-                if len(known) > _MAX_WORDS:
-                    known.clear()
-                if len(word) <= 32:
-                    known[word] = ids
-            out.append(ids)
-        return b"".join(out)
-
-    def encode(self, text: str) -> bytes:
-        """Ids of a text, as little-endian unsigned 32-bit integers."""
-        if self._cut is None or not self._cut.search(text):
-            return self._encode_plain(text)
-        return b"".join(
-            np.array([self.special[part]], "<u4").tobytes() if part in self.special
-            else self._encode_plain(part) for part in self._cut.split(text))
-
     def decode(self, ids: bytes) -> str:
         """Text of packed ids; bytes that are no UTF-8 become replacement characters."""
         labels = self.labels
         return b"".join([labels[i] for i in np.frombuffer(ids, "<u4").tolist()]).decode("utf-8", "replace")
 
 
-@lru_cache(maxsize=2)
-def _compiled(source: str) -> TokenizationAutomaton:
-    return TokenizationAutomaton(source)
+@lru_cache(maxsize=1)
+def _compiled(source: str) -> tuple[TokenizationAutomaton, SegmentEncoder]:
+    """One automaton and its remembered segments for all tasks of a worker process."""
+    automaton = TokenizationAutomaton(source)
+    return automaton, SegmentEncoder(automaton.encode_word, automaton.special, "<u4")
 
 
 def tokenizer_source(tokenizer: str | None = None) -> str:
@@ -196,14 +168,18 @@ def encode_texts(docs: DataFrame, tokenizer: str | None = None, id_col: str = "d
     """
     source = docs.sparkSession.sparkContext.broadcast(tokenizer_source(tokenizer))
 
-    def start():
-        automaton = _compiled(source.value)
-        segments = SegmentEncoder(lambda new: [automaton.encode(s) for s in new])
-        return lambda key, text: (key, segments.encode(text or ""))
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _, segments = _compiled(source.value)
+        for batch in batches:
+            ids = segments.encode_all(batch.column(1))
+            for at in range(0, batch.num_rows, OUTPUT_ROWS):
+                yield pa.RecordBatch.from_arrays([
+                    batch.column(0).slice(at, OUTPUT_ROWS), pa.array(ids[at:at + OUTPUT_ROWS], pa.binary())],
+                    [id_col, "token_ids"])
 
     kind = dict(docs.select(id_col).dtypes)[id_col]
-    rows = docs.select(F.col(id_col).alias("key"), F.col(text_col).alias("text"))
-    return map_rows(rows, f"`{id_col}` {kind}, token_ids binary", start)
+    return docs.select(F.col(id_col).alias("key"), F.col(text_col).alias("text")).mapInArrow(
+        encode, f"`{id_col}` {kind}, token_ids binary")
 
 
 def decode_texts(encoded: DataFrame, tokenizer: str | None = None, id_col: str = "doc_id") -> DataFrame:
@@ -211,7 +187,7 @@ def decode_texts(encoded: DataFrame, tokenizer: str | None = None, id_col: str =
     source = encoded.sparkSession.sparkContext.broadcast(tokenizer_source(tokenizer))
 
     def start():
-        automaton = _compiled(source.value)
+        automaton, _ = _compiled(source.value)
         return lambda key, ids: (key, ids, None if ids is None else automaton.decode(ids))
 
     kind = dict(encoded.select(id_col).dtypes)[id_col]

@@ -13,16 +13,16 @@ A store is a folder of Parquet tables:
 
 from __future__ import annotations
 
-import os
 import uuid
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidewater.llm.bpe import tokenizer_source
+from tidewater.llm.bpe import byte_letters, tokenizer_source
 from tidewater.llm.common import table
 from tidewater.llm.segments import SegmentEncoder
 from tidewater.session import job_output_dir
@@ -120,21 +120,28 @@ def _id_type(source: str) -> str:
     return "<u2" if Tokenizer.from_str(source).get_vocab_size() <= 1 << 16 else "<u4"
 
 
-def _tokenize(source, kind: str, end_id: int):
-    """Task function: documents in order to blocks of raw ids."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
+@lru_cache(maxsize=1)
+def _encoder(source: str, kind: str) -> SegmentEncoder:
+    """The tokenizer's model and its remembered segments for all tasks of a worker process."""
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_str(source)
+    model, letters = tokenizer.model, {byte: letter for letter, byte in byte_letters().items()}
+    special = {t.content: number for number, t in tokenizer.get_added_tokens_decoder().items()}
 
-        tokenizer = Tokenizer.from_str(source.value)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
+    def encode_word(word: bytes) -> list[int]:
+        text = word.decode("latin-1")
+        # ASCII letters stand for themselves.
+        text = letters[word[0]] + text[1:] if word[1:].isalpha() else text.translate(letters)
+        return [t.id for t in model.tokenize(text)]
 
-        def encode_new(segments: list[str]) -> list[bytes]:
-            made = tokenizer.encode_batch_fast(segments, add_special_tokens=False)
-            return [np.array(e.ids, kind).tobytes() for e in made]
+    return SegmentEncoder(encode_word, special, kind)
 
-        encoder, end = SegmentEncoder(encode_new), np.array([end_id], kind).tobytes()
+
+def _tokenize(source, kind: str, end_id: int):
+    """Task function: documents in order to blocks of raw ids."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder, end = _encoder(source.value, kind), np.array([end_id], kind).tobytes()
         keys, parts, lengths, size, before, shard = [], [], [], 0, 0, 0
 
         def block() -> pa.RecordBatch:
@@ -145,8 +152,9 @@ def _tokenize(source, kind: str, end_id: int):
                 "ids": pa.array([b"".join(parts)], pa.binary())})
 
         for batch in batches:
-            for key, text, part in zip(*(c.to_pylist() for c in batch.columns)):
-                ids = encoder.encode(text or "") + end
+            encoded = encoder.encode_all(batch.column("text"))
+            for key, ids, part in zip(batch.column("key").to_pylist(), encoded, batch.column("shard").to_pylist()):
+                ids += end
                 shard = part
                 keys.append(key)
                 parts.append(ids)
