@@ -8,9 +8,10 @@ all 32 bands with a chance of 3 in a million.
 
 Copies (equal sets) are joined into one class first, so a group of copies costs as
 much as one document. In each bucket the classes are compared with one of them
-instead of with each other; only classes that stay apart from the bucket's main
-component are then compared further. Every candidate pair that would join two
-components is decided on the full shingle sets.
+instead of with each other, and those that are still apart with another one. Buckets
+that hold several components after that are searched in blocks, where a pair is
+skipped as soon as other links have joined its ends. Every candidate pair that would
+join two components is decided on the full shingle sets.
 """
 
 from __future__ import annotations
@@ -30,6 +31,8 @@ from tidewater.session import ensure_checkpoint_dir
 BANDS, BAND_REGISTERS, MANTISSA = 32, 5, 10
 REGISTERS = BANDS * BAND_REGISTERS
 SIMILARITY = 80  # per cent
+ROUNDS = 2
+BLOCK = 1000     # members of a bucket that one task compares with as many others, about
 
 _random = np.random.default_rng(20_11_1973)
 _BYTE = _random.integers(0, 1 << 64, 256, np.uint64)
@@ -108,55 +111,101 @@ def _sketches(docs: DataFrame, words: int) -> DataFrame:
     return map_rows(docs, "id long, n long, same binary, registers binary", start)
 
 
-def _similar(docs: DataFrame, classes: DataFrame, pairs: DataFrame, words: int, similarity: int) -> DataFrame:
+def _linked(a: bytes, b: bytes, similarity: int) -> bool:
+    """Whether two full shingle sets are similar."""
+    both = np.sort(np.concatenate([np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)]), kind="stable")
+    shared = int((both[1:] == both[:-1]).sum())
+    return 100 * shared >= similarity * (len(both) - shared)
+
+
+def _likely(a: np.ndarray, b: np.ndarray, n_a, n_b, similarity: int) -> np.ndarray:
+    """Whether signatures allow the similarity: fails one in three million similar pairs."""
+    bound = similarity / 100 - 5 * (0.16 / REGISTERS) ** 0.5
+    return (100 * np.minimum(n_a, n_b) >= similarity * np.maximum(n_a, n_b)) & (estimate(a, b, n_a, n_b) >= bound)
+
+
+def _similar(pairs: DataFrame, classes: DataFrame, similarity: int) -> DataFrame:
     """The pairs (``a``, ``b``) whose full sets are similar: first by signature, then exactly."""
     def likely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # Five standard errors below the bound: one in three million similar pairs is lost here.
-        bound = similarity / 100 - 5 * (0.16 / REGISTERS) ** 0.5
         for batch in batches:
-            n_a, n_b = (batch.column(c).to_numpy().astype(float) for c in ("n_a", "n_b"))
-            a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), "<u2").reshape(-1, REGISTERS)
-                    for c in ("r_a", "r_b"))
-            near = 100 * np.minimum(n_a, n_b) >= similarity * np.maximum(n_a, n_b)
-            if len(n_a):
-                near &= estimate(a, b, n_a, n_b) >= bound
-            yield batch.select(["a", "b"]).filter(pa.array(near))
-
-    def ends(name: str) -> DataFrame:
-        return classes.select(F.col("id").alias(name), F.col("n").alias(f"n_{name}"),
-                              F.col("registers").alias(f"r_{name}"))
-
-    candidates = pairs.join(ends("b"), "b").join(ends("a"), "a").select(
-        "a", "b", "n_a", "n_b", "r_a", "r_b").mapInArrow(likely, "a long, b long").checkpoint()
-    needed = candidates.select(F.explode(F.array("a", "b")).alias("id")).distinct().checkpoint()
-    sets = map_rows(docs.join(broadcast_if_small(needed), "id", "left_semi"), "id long, shingles binary",
-                    lambda: lambda key, text: (key, shingle_set(text, words).tobytes())).dropDuplicates(["id"]).checkpoint()
+            if batch.num_rows:
+                sizes = (batch.column(c).to_numpy().astype(float) for c in ("n_a", "n_b"))
+                signs = (_signatures(batch.column(c)) for c in ("registers_a", "registers_b"))
+                yield batch.select(["a", "b"]).filter(pa.array(_likely(*signs, *sizes, similarity)))
 
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            linked = []
-            for a, b in zip(batch.column("s_a"), batch.column("s_b")):
-                a, b = (np.frombuffer(s.as_buffer(), np.uint64) for s in (a, b))
-                both = np.sort(np.concatenate([a, b]), kind="stable")
-                shared = int((both[1:] == both[:-1]).sum())
-                linked.append(100 * shared >= similarity * (len(both) - shared))
+            linked = [_linked(a.as_buffer(), b.as_buffer(), similarity)
+                      for a, b in zip(batch.column("shingles_a"), batch.column("shingles_b"))]
             yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
-    return candidates.join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("s_b")), "b").join(
-        sets.select(F.col("id").alias("a"), F.col("shingles").alias("s_a")), "a").select(
-        "a", "b", "s_a", "s_b").mapInArrow(confirm, "a long, b long")
+    def with_both(pairs: DataFrame, *columns: str) -> DataFrame:
+        for end in ("b", "a"):
+            pairs = pairs.join(classes.select(F.col("id").alias(end), *[
+                F.col(c).alias(f"{c}_{end}") for c in columns]), end)
+        return pairs
+
+    near = with_both(pairs, "n", "registers").mapInArrow(likely, "a long, b long")
+    return with_both(near, "shingles").mapInArrow(confirm, "a long, b long")
+
+
+def _signatures(column: pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), "<u2").reshape(-1, REGISTERS)
+
 
+def _one_against_all(named: DataFrame, turn: int) -> DataFrame:
+    """Each bucket's members paired with one of them, where they are in different components.
+
+    The first turn takes the smallest id, which is mostly the same in all buckets of
+    a group; later turns take one by chance.
+    """
+    order = F.xxhash64("id", F.lit(turn)) if turn else F.col("id")
+    chosen = named.groupBy("bucket").agg(F.min(F.struct(order.alias("order"), "id", "component")).alias("one")).select(
+        "bucket", F.col("one.id").alias("x"), F.col("one.component").alias("c"))
+    return named.join(chosen, "bucket").where(F.col("c") != F.col("component")).select(
+        F.least("x", "id").alias("a"), F.greatest("x", "id").alias("b")).distinct()
 
-def _apart(pairs: DataFrame, parts: DataFrame) -> DataFrame:
-    """The pairs whose ends are not yet in one component."""
-    def label(name: str):
-        return F.coalesce(F.col(f"c_{name}"), F.col(name))
 
-    def ends(name: str) -> DataFrame:
-        return parts.select(F.col("id").alias(name), F.col("component").alias(f"c_{name}"))
+def _compare_components(named: DataFrame, classes: DataFrame, similarity: int) -> DataFrame:
+    """Links between members of a bucket that are in different components.
 
-    return pairs.join(ends("a"), "a", "left").join(ends("b"), "b", "left").where(
-        label("a") != label("b")).select("a", "b")
+    A full bucket is dealt into blocks, and each pair of blocks is one group, so no
+    task holds a whole bucket. A pair is looked at in the first band it shares only.
+    """
+    mixed = named.groupBy("bucket").agg(
+        (F.min("component") != F.max("component")).alias("mixed"), F.count("*").alias("n")).where(
+        F.col("mixed") & (F.col("n") > 2)).select("bucket", F.ceil(F.col("n") / BLOCK).alias("blocks")).checkpoint()
+    inside = named.join(broadcast_if_small(mixed), "bucket").join(classes, "id").withColumn(
+        "own", F.pmod(F.xxhash64("id"), F.col("blocks"))).withColumn(
+        "other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+
+    def compare(group: pa.Table) -> pa.Table:
+        ids, component, own, band = (group[c].to_numpy() for c in ("id", "component", "own", "band"))
+        sizes, signs = group["n"].to_numpy().astype(float), _signatures(group["registers"])
+        sets, root, links = group["shingles"], {}, []
+
+        def find(part: int) -> int:
+            while root.get(part, part) != part:
+                part = root[part]
+            return part
+
+        one_block = own.min() == own.max()
+        for i in range(len(ids) - 1):
+            rest = np.arange(i + 1, len(ids))
+            rest = rest[(component[rest] != component[i]) & (one_block | (own[rest] != own[i]))]
+            if len(rest):
+                bands = (signs[rest] == signs[i]).reshape(len(rest), BANDS, BAND_REGISTERS).all(axis=2)
+                rest = rest[(bands.argmax(axis=1) == band[i]) & _likely(
+                    signs[rest], signs[i], sizes[rest], sizes[i], similarity)]
+            for j in rest.tolist():
+                a, b = find(component[i]), find(component[j])
+                if a != b and _linked(sets[i].as_buffer(), sets[j].as_buffer(), similarity):
+                    root[a] = b
+                    links.append((ids[i], ids[j]))
+        return pa.table([pa.array([link[end] for link in links], pa.int64()) for end in (0, 1)], ["a", "b"])
+
+    return inside.groupBy("bucket", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")).applyInArrow(
+        compare, "a long, b long")
 
 
 def find_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5,
@@ -169,7 +218,8 @@ def find_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     nothing. A null id comes back with a null component. Rows that repeat an id count
     as one document and come back as often as they occur.
     """
-    ensure_checkpoint_dir(docs.sparkSession)
+    spark = docs.sparkSession
+    ensure_checkpoint_dir(spark)
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     sketches = _sketches(docs, words).checkpoint()
     classes = sketches.where(F.col("same").isNotNull()).groupBy("same").agg(
@@ -178,21 +228,21 @@ def find_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     width = 2 * BAND_REGISTERS
     bands = F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)),
                         lambda i: F.xxhash64(i, F.substring("registers", i * width + 1, F.lit(width))))
-    keyed = classes.select("id", F.explode(bands).alias("bucket"))
-    pivots = keyed.groupBy("bucket").agg(F.min("id").alias("pivot"), F.max("id").alias("last")).where(
-        F.col("pivot") != F.col("last")).select("bucket", "pivot").checkpoint()
-    members = keyed.join(broadcast_if_small(pivots), "bucket").checkpoint()
-    stars = members.where(F.col("id") != F.col("pivot")).select(
-        F.col("pivot").alias("a"), F.col("id").alias("b")).distinct().checkpoint()
-
-    # One comparison per class joins most of them; the other candidates matter only across components.
-    links = _similar(docs, classes, stars.groupBy("b").agg(F.min("a").alias("a")), words, similarity)
-    parts = connected_components(links).checkpoint()
-    for candidates in (lambda: _apart(stars, parts), lambda: _strays(members, parts)):
-        rest = candidates().checkpoint()
-        if not rest.isEmpty():
-            links = _similar(docs, classes, rest, words, similarity).union(parts.toDF("a", "b"))
-            parts = connected_components(links).checkpoint()
+    keyed = classes.select("id", F.posexplode(bands).alias("band", "bucket"))
+    shared = keyed.groupBy("bucket").agg(F.min("id").alias("first"), F.max("id").alias("last")).where(
+        F.col("first") != F.col("last")).select("bucket").checkpoint()
+    members = keyed.join(broadcast_if_small(shared), "bucket").checkpoint()
+    needed = members.select("id").distinct().checkpoint()
+    sets = map_rows(docs.join(broadcast_if_small(needed), "id", "left_semi"), "id long, shingles binary",
+                    lambda: lambda key, text: (key, shingle_set(text, words).tobytes())).dropDuplicates(["id"])
+    candidates = classes.select("id", "n", "registers").join(sets, "id").checkpoint()
+
+    parts = spark.createDataFrame([], "id long, component long")
+    for turn in range(ROUNDS + 1):
+        named = members.join(parts, "id", "left").withColumn("component", F.coalesce("component", "id")).checkpoint()
+        links = _similar(_one_against_all(named, turn), candidates, similarity) if turn < ROUNDS \
+            else _compare_components(named, candidates, similarity)
+        parts = connected_components(links.union(parts.toDF("a", "b"))).checkpoint()
 
     found = classes.select("same", "id").join(parts, "id", "left").select(
         "same", F.coalesce("component", "id").alias("component")).checkpoint()
@@ -201,25 +251,6 @@ def find_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
         F.coalesce("component", "id").alias("component_id"))
 
 
-def _strays(members: DataFrame, parts: DataFrame) -> DataFrame:
-    """Candidate pairs across components that no pivot has covered.
-
-    In each bucket these are the members outside its most frequent component, paired
-    with the members of other components.
-    """
-    named = members.join(parts, "id", "left").withColumn("component", F.coalesce("component", "id")).checkpoint()
-    sizes = named.groupBy("bucket", "component").agg(F.count("*").alias("n"))
-    mixed = sizes.groupBy("bucket").agg(
-        F.max(F.struct("n", "component")).alias("main"), F.count("*").alias("parts"), F.sum("n").alias("n")).where(
-        (F.col("parts") > 1) & (F.col("n") > 2)).select("bucket", F.col("main.component").alias("main")).checkpoint()
-    inside = named.join(broadcast_if_small(mixed), "bucket").where(F.col("id") != F.col("pivot")).checkpoint()
-    stray = inside.where(F.col("component") != F.col("main")).select(
-        "bucket", F.col("id").alias("x"), F.col("component").alias("c"))
-    return stray.join(inside, "bucket").where(
-        (F.col("c") != F.col("component")) & ((F.col("component") == F.col("main")) | (F.col("x") < F.col("id")))
-    ).select(F.least("x", "id").alias("a"), F.greatest("x", "id").alias("b")).distinct()
-
-
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5,
                          similarity: int = SIMILARITY) -> DataFrame:
     """Keep the document with the smallest id of each group, with all its columns.
