@@ -5,8 +5,20 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Count digits of the divisor in exact means: groups of up to 10^10 values.
-_COUNT_DIGITS = 10
+# Digits a decimal sum has beyond those of its values.
+_SUM_DIGITS = 10
+
+
+def _exact_quotient(total: Column, n: Column) -> Column:
+    """A decimal sum divided by a count (up to 10^12), rounded once to a double.
+
+    The whole part and the remainder are divided separately, so the fraction keeps
+    25 digits whatever the size of the sum.
+    """
+    count = n.cast("decimal(12,0)")
+    rest = total % count
+    whole = ((total - rest) / count).try_cast("decimal(12,0)")
+    return F.when(n > 0, (whole + rest / count).cast("double"))
 
 
 def exact_mean(value: Column, int_digits: int = 12, scale: int = 12) -> Column:
@@ -15,24 +27,20 @@ def exact_mean(value: Column, int_digits: int = 12, scale: int = 12) -> Column:
     Summing doubles in whatever order the partitions arrive leaves noise in the
     last bits, and that noise decides ties in rank statistics downstream.
     Instead each value is summed as a decimal with ``scale`` fractional digits,
-    the exact sum is divided once with about 25 significant digits and the
-    quotient is rounded to the nearest double. A group of equal values returns
-    that value unchanged. If a value or the sum does not fit the decimal, or the
-    group is larger than 10^10 rows, the plain double mean is used instead.
+    the exact sum is divided once with 25 fractional digits and the quotient is
+    rounded to the nearest double, whatever the size of the group. A group of
+    equal values returns that value unchanged. Only a value of 10^``int_digits``
+    or more, NaN or infinity makes its group fall back to the plain double mean.
 
     ``int_digits + scale + 11`` must not exceed 38.
     """
-    if int_digits + scale + _COUNT_DIGITS + 1 > 38:
-        raise ValueError("int_digits + scale must leave room for the count digits")
+    if int_digits + scale + _SUM_DIGITS + 1 > 38:
+        raise ValueError("int_digits + scale must leave room for the sum's digits")
     dec_type = f"decimal({int_digits + scale},{scale})"
     as_dec = value.try_cast(dec_type)
     total = F.try_sum(as_dec)
     n = F.count(value)
-    quotient = total.try_cast(dec_type) / n.try_cast(f"decimal({_COUNT_DIGITS},0)")
-    exact = F.when(
-        (F.count(as_dec) == n) & total.isNotNull() & (n < 10 ** _COUNT_DIGITS),
-        quotient.cast("double"),
-    )
+    exact = F.when(F.count(as_dec) == n, _exact_quotient(total, n))
     return F.when(F.min(value) == F.max(value), F.min(value)).otherwise(
         F.coalesce(exact, F.avg(value)))
 
@@ -55,14 +63,9 @@ def decimal_sum_parts(value: Column, int_digits: int = 12, scale: int = 12) -> l
     ]
 
 
-def mean_from_parts(sum_dec: Column, n: Column, n_dec: Column, sum_double: Column,
-                    int_digits: int = 12, scale: int = 12) -> Column:
+def mean_from_parts(sum_dec: Column, n: Column, n_dec: Column, sum_double: Column) -> Column:
     """Row expression: exact mean from merged partials of :func:`decimal_sum_parts`."""
-    dec_type = f"decimal({int_digits + scale},{scale})"
-    quotient = sum_dec.try_cast(dec_type) / n.try_cast(f"decimal({_COUNT_DIGITS},0)")
-    exact = F.when((n_dec == n) & sum_dec.isNotNull() & (n < 10 ** _COUNT_DIGITS),
-                   quotient.cast("double"))
-    return F.coalesce(exact, sum_double / n)
+    return F.coalesce(F.when(n_dec == n, _exact_quotient(sum_dec, n)), F.try_divide(sum_double, n))
 
 
 def two_decimals(value: Column) -> Column:

@@ -82,6 +82,12 @@ def strip_to_number(text: Column, mode: str = "compat") -> Column:
     return F.when(digits.rlike(_STRIPPED_NUMBER), digits.try_cast("double"))
 
 
+def csv_fields(line: Column) -> Column:
+    """Cells of a CSV line as written. A quote opens a quoted cell only where the cell begins;
+    anywhere else it is an ordinary character."""
+    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(r',("(?:[^"]++|"")*+"(?=,|\z)|[^,]*)'), F.lit(1))
+
+
 def csv_header_names(line: Column) -> Column:
     """Normalised column names of a CSV header line.
 
@@ -89,7 +95,8 @@ def csv_header_names(line: Column) -> Column:
     stands for one), stripped of white space and a byte-order mark, and
     lower-cased.
     """
-    cells = F.split(line, r',(?=(?:[^"]*"[^"]*")*[^"]*\z)', -1)
+    # White space and a byte-order mark before a quote do not belong to the first cell.
+    cells = csv_fields(F.regexp_replace(line, r"(?U)\A[\s\x{FEFF}]+", ""))
     edge = r"(?U)^[\s\x{FEFF}]+|[\s\x{FEFF}]+\z"
 
     def normalise(cell: Column) -> Column:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.functions import fence
-from tidewater.functions.text import control_trim, csv_header_names, unicode_trim
+from tidewater.functions.text import control_trim, csv_fields, csv_header_names, unicode_trim
 from tidewater.functions.time import parse_sensor_time
 from tidewater.session import ensure_checkpoint_dir
 from tidewater.sources.file_names import with_name_parts
@@ -21,9 +21,9 @@ from tidewater.sources.file_names import with_name_parts
 TIME_HEADER = "datetimestamp"
 TEMP_HEADER = {"wq": "temp", "met": "atemp"}
 POSITIONAL = {"ts": 2, "wq": 6, "met": 7}  # where the positional reader looks
-# Header tables up to this many files are broadcast to the data lines; larger
-# ones are joined with a shuffle on the file path.
-MAX_BROADCAST_FILES = 2_000_000
+# Header tables of up to this size are broadcast to the data lines; larger ones
+# are joined with a shuffle on the file path.
+MAX_BROADCAST_BYTES = 64 << 20
 _CSV_OPTIONS = {"sep": ",", "quote": '"', "escape": '"', "mode": "PERMISSIVE"}
 
 # Cell texts pandas reads as missing by default, plus the empty cell.
@@ -61,12 +61,11 @@ def readable_files(csv_lines: DataFrame) -> DataFrame:
 def csv_cells(line: Column) -> Column:
     """All cells of a CSV line, split on commas outside double quotes.
 
-    Lines without a quote take a plain split; only quoted lines pay for the
-    quote-aware pattern. A quoted cell is unquoted (a doubled quote stands for
+    Lines without a quote take a plain split; only others pay for the quote-aware
+    pattern. A quoted cell is unquoted (a doubled quote stands for
     one); empty cells are NULL.
     """
-    quoted = F.split(line, r',(?=(?:[^"]*"[^"]*")*[^"]*\z)', -1)
-    cells = F.when(line.contains('"'), quoted).otherwise(F.split(line, ",", -1))
+    cells = F.when(line.contains('"'), csv_fields(line)).otherwise(F.split(line, ",", -1))
 
     def unquote(cell: Column) -> Column:
         bare = F.when(cell.rlike(r'\A".*"\z'),
@@ -77,13 +76,13 @@ def csv_cells(line: Column) -> Column:
 
 
 def _width_and_size(heads: DataFrame) -> tuple[int, int]:
-    """Number of files and the number of cells a data line must be parsed into."""
-    row = heads.agg(F.count(F.lit(1)).alias("n"),
+    """Bytes of the header table, and the number of cells a data line must be parsed into."""
+    row = heads.agg(F.coalesce(F.sum(F.octet_length("file_path") + 64), F.lit(0)).alias("n"),
                     F.max(F.greatest("ts_pos", F.coalesce("temp_pos", F.lit(0)))).alias("w")).first()
     return int(row["n"]), int(row["w"] or 0) + 1
 
 
-def scan_by_header(csv_lines: DataFrame, max_broadcast_files: int = MAX_BROADCAST_FILES) -> DataFrame:
+def scan_by_header(csv_lines: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
     """Data rows of readable water and air files, read by header name.
 
     Returns ``file_path, line_no, station, kind, ts, temp_text``. The time cell
@@ -92,15 +91,15 @@ def scan_by_header(csv_lines: DataFrame, max_broadcast_files: int = MAX_BROADCAS
     cell is absent or empty. Blank lines are not data rows.
 
     The header table (one row per file) is stored once below the shared
-    folder; its row count decides whether it is broadcast to the data lines or
+    folder; its size decides whether it is broadcast to the data lines or
     joined with a shuffle, and its widest position sets how many cells the CSV
     parser produces per line.
     """
     spark = csv_lines.sparkSession
     ensure_checkpoint_dir(spark)
     heads = readable_files(csv_lines).checkpoint(eager=True)
-    n_files, width = _width_and_size(heads)
-    side = F.broadcast(heads) if n_files <= max_broadcast_files else heads
+    size, width = _width_and_size(heads)
+    side = F.broadcast(heads) if size <= max_broadcast_bytes else heads
     data = (csv_lines.filter((F.col("line_no") > 1) & (unicode_trim(F.col("line")) != ""))
             .select("file_path", "line_no", "line"))
     joined = data.join(side, "file_path", "inner")

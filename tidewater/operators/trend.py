@@ -48,17 +48,21 @@ ABOVE_05 = "p value above .05"
 
 TREND_COLUMNS = ["station", "variable", "status", "s", "var_s", "tau", "z", "sen_slope", "significance"]
 
-# Per-season statistics over the date-sorted array ``pts`` of (day, value).
-_VALS = "transform(pts, p -> p.value)"
-_DAYS = "transform(pts, p -> p.day)"
-_S_M = f"""IF(n < 2, 0L, aggregate(sequence(1, n - 1), 0L,
-    (acc, j) -> acc + aggregate(slice({_VALS}, 1, j), 0L,
-        (a, x) -> a + CAST(signum({_VALS}[j] - x) AS BIGINT))))"""
-_TIES = f"""aggregate(transform(array_distinct({_VALS}), d -> size(filter({_VALS}, x -> x = d))), 0L,
-    (acc, t) -> acc + CAST(t AS BIGINT) * (t - 1) * (2 * t + 5))"""
-_SLOPES = f"""IF(n < 2, CAST(array() AS ARRAY<DOUBLE>), filter(flatten(transform(sequence(0, n - 2),
+# Per-season statistics over the date-sorted array ``pts`` of (day, value). Points are
+# read by index: an array built inside a lambda would be built anew for every pair.
+_S_M = """IF(n < 2, 0L, aggregate(sequence(1, n - 1), 0L,
+    (acc, j) -> acc + aggregate(sequence(0, j - 1), 0L,
+        (a, i) -> a + CAST(signum(pts[j].value - pts[i].value) AS BIGINT))))"""
+# Equal values are neighbours once sorted, so a tie group ends where the value changes.
+_TIES = """aggregate(array_sort(transform(pts, p -> p.value)),
+    named_struct('last', CAST(NULL AS DOUBLE), 'run', 0L, 'sum', 0L),
+    (acc, x) -> IF(x = acc.last,
+        named_struct('last', x, 'run', acc.run + 1, 'sum', acc.sum),
+        named_struct('last', x, 'run', 1L, 'sum', acc.sum + acc.run * (acc.run - 1) * (2 * acc.run + 5))),
+    acc -> acc.sum + acc.run * (acc.run - 1) * (2 * acc.run + 5))"""
+_SLOPES = """IF(n < 2, CAST(array() AS ARRAY<DOUBLE>), filter(flatten(transform(sequence(0, n - 2),
     i -> transform(sequence(i + 1, n - 1),
-        j -> try_divide({_VALS}[j] - {_VALS}[i], CAST({_DAYS}[j] - {_DAYS}[i] AS DOUBLE)) * 365.25D))),
+        j -> try_divide(pts[j].value - pts[i].value, CAST(pts[j].day - pts[i].day AS DOUBLE)) * 365.25D))),
     x -> x IS NOT NULL))"""
 _MEDIAN_OF_SORTED = """CASE WHEN size(arr) = 0 THEN CAST(NULL AS DOUBLE)
     WHEN size(arr) % 2 = 1 THEN arr[size(arr) DIV 2]

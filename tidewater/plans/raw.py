@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tidewater.functions.time import month_text
 from tidewater.operators import audit, cleaning, header_scan, pairing, regression, resample, summary, trend
 from tidewater.operators.approx import approx_station_counts as _approx_station_counts
-from tidewater.session import job_output_dir
+from tidewater.session import job_output_dir, path_exists
 from tidewater.sources.file_names import with_name_parts
 from tidewater.sources.sinks import (
     write_csv_with_header,
@@ -24,12 +24,19 @@ from tidewater.sources.sinks import (
     write_lines,
     write_parquet,
 )
-from tidewater.sources.tables import read_table, spread_partitions
+from tidewater.sources.tables import read_table, read_text_files, spread_partitions, table_path
 
 
 def csv_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Lines of raw files named ``*.csv``, spread over the cores for parsing."""
-    return spread_partitions(cleaning.scan_station_files(read_table(spark, tables_dir, "sensor_lines")))
+    """Lines of raw files named ``*.csv``, spread over the cores for parsing.
+
+    ``tables_dir`` holds the ``sensor_lines`` table or, without one, the files themselves.
+    """
+    if path_exists(spark, table_path(tables_dir, "sensor_lines")):
+        lines = read_table(spark, tables_dir, "sensor_lines")
+    else:
+        lines = read_text_files(spark, tables_dir)
+    return spread_partitions(cleaning.scan_station_files(lines))
 
 
 def compat_readings(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -30,7 +30,7 @@ def build_session(master: str | None = None, app_name: str = "tidewater",
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The shared folder the cluster names in ``spark.checkpoint.dir``.
+    """The shared folder the cluster names in ``spark.checkpoint.dir``, else its warehouse.
 
     Jobs write their outputs, streaming progress and lineage-cutting tables
     below it, so any executor can read them after another one is lost.
@@ -44,8 +44,8 @@ def shared_dir(spark: SparkSession) -> str:
     if not value:
         value = spark.sparkContext.getCheckpointDir()
     if not value:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder all executors share")
+        # Tables live where all executors can read them, so jobs can write there too.
+        value = spark.conf.get("spark.sql.warehouse.dir")
     return value.rstrip("/")
 
 

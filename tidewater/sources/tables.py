@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 # Declared schemas of the input tables. Reading with a schema skips inference
 # and lets the Parquet scan prune to the columns each job uses.
@@ -31,30 +32,41 @@ def read_text_files(spark: SparkSession, path: str, glob: str = "*.csv") -> Data
     """Lines of plain text files under ``path`` in the ``sensor_lines`` layout.
 
     For deliveries kept as files rather than as a table: each line becomes a row
-    with its file path and name. Only names matching ``glob`` (case-sensitive)
-    are read. Line numbers are not recoverable from a split text scan, so
-    ``line_no`` is NULL; the positional cleaners do not need it.
-    """
-    from pyspark.sql import functions as F
+    with its file path, name and line number. Only names matching ``glob``
+    (case-sensitive) are read, and files that are not valid UTF-8 are skipped.
 
-    return (spark.read.option("pathGlobFilter", glob).option("recursiveFileLookup", "true")
-            .text(path)
-            .select(F.col("_metadata.file_path").alias("file_path"),
-                    F.col("_metadata.file_name").alias("file_name"),
-                    F.lit(None).cast("int").alias("line_no"),
-                    F.col("value").alias("line")))
+    A large file is scanned in several blocks. Lines are counted per block first;
+    a line's number is what the blocks before hold plus its place in its own.
+    """
+    lines = (spark.read.option("pathGlobFilter", glob).option("recursiveFileLookup", "true")
+             .text(path)
+             .select(F.col("_metadata.file_path").alias("file_path"),
+                     F.col("_metadata.file_name").alias("file_name"),
+                     F.col("_metadata.file_block_start").alias("_block"),
+                     F.monotonically_increasing_id().alias("_id"),
+                     F.col("value").alias("line")))
+    blocks = lines.groupBy("file_path", "_block").agg(
+        F.min("_id").alias("_first"), F.count("*").alias("_lines"),
+        F.bool_and(F.is_valid_utf8("line")).alias("_valid"))
+    in_file = Window.partitionBy("file_path")
+    before = in_file.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    starts = blocks.select(
+        "file_path", "_block", "_first", F.coalesce(F.sum("_lines").over(before), F.lit(0)).alias("_before"),
+        F.min("_valid").over(in_file).alias("_valid")).filter("_valid")
+    return lines.join(starts, ["file_path", "_block"]).select(
+        "file_path", "file_name",
+        (F.col("_before") + F.col("_id") - F.col("_first") + 1).cast("int").alias("line_no"), "line")
 
 
-def spread_partitions(df: DataFrame) -> DataFrame:
-    """Spread a scan over the cluster when it yields fewer partitions than cores.
+def spread_partitions(df: DataFrame, max_partitions: int = 8) -> DataFrame:
+    """Deal the rows of a scan of few partitions over all cores.
 
-    A table stored as a few large row groups scans as a few tasks, leaving
-    most cores idle during line parsing. Below the default parallelism the
-    rows are dealt round-robin over that many partitions; a large table
-    already has more scan partitions than cores and is returned unchanged,
-    so no shuffle is added at scale.
+    A table stored as a few row groups scans as a few tasks, which leaves most
+    cores idle while lines are parsed. Only scans of up to ``max_partitions``
+    partitions are dealt out, about 1 GB at Spark's default split size; anything
+    larger stays where it is. The rows do not change.
     """
     target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
+    if df.rdd.getNumPartitions() < min(target, max_partitions + 1):
         return df.repartition(target)
     return df

@@ -38,7 +38,7 @@ from tidewater.sources.tables import SCHEMAS, spread_partitions, table_path
 PART_COLUMNS = ("sum_dec", "n", "n_dec", "sum_double")
 # Layout version of the streaming state and tables; a change of the state
 # schema must bump it so old checkpoints are never resumed with new code.
-STATE_VERSION = 1
+STATE_VERSION = 2
 
 
 # --- source and bookkeeping -------------------------------------------------------
@@ -208,17 +208,18 @@ def stream_monthly_means_watermarked(spark: SparkSession, tables_dir: str, out_d
                                      max_files_per_trigger: int | None = None) -> DataFrame:
     """Monthly means that close each month once the stream has moved past it.
 
-    The event time is the month's start. The watermark trails the latest month
-    seen by ``lateness``; a month is final and written (append mode) once the
-    watermark passes its start, its state is dropped, and readings that arrive
+    The event time is the month's end. The watermark trails the end of the latest
+    month seen by ``lateness``; a month is final and written (append mode) once the
+    watermark passes its end, its state is dropped, and readings that arrive
     for a closed month are discarded by Spark. Months still open when the
-    input runs out stay in the state store for the next run.
+    input runs out stay in the state store for the next run. One watermark covers
+    all stations, so an old year must not be delivered after a newer one.
     """
     source = table_path(tables_dir, "sensor_lines")
     home = stream_home(spark, "stream_monthly_means_watermarked", source, out_dir)
     classified = _readings_and_rejections(sensor_line_stream(spark, source, max_files_per_trigger))
     readings = (classified.filter(F.col("reason").isNull())
-                .withColumn("month_ts", F.to_timestamp(month_start(F.col("ts")))))
+                .withColumn("month_ts", F.to_timestamp(F.add_months(month_start(F.col("ts")), 1))))
     closed = (readings.withWatermark("month_ts", lateness)
               .groupBy("station", "kind", "month_ts")
               .agg(*_parts(F.col("temp_c"))))
@@ -229,7 +230,7 @@ def stream_monthly_means_watermarked(spark: SparkSession, tables_dir: str, out_d
     schema = ("station string, kind string, month_ts timestamp, sum_dec decimal(34,12), n bigint, "
               "n_dec bigint, sum_double double")
     stored = spark.read.schema(schema).parquet(f"{home}/closed_months")
-    return stored.select("station", "kind", F.to_date("month_ts").alias("period"),
+    return stored.select("station", "kind", F.add_months(F.to_date("month_ts"), -1).alias("period"),
                          _mean().alias("mean_temp"), "n")
 
 
@@ -333,16 +334,18 @@ def merge_deliveries(spark: SparkSession, lines: DataFrame, store: str) -> None:
     """
     readings = classify_lines(scan_station_files(lines), "compat",
                               ["file_path", "station", "kind", "ts", "temp_c", "reason"]).filter(F.col("reason").isNull())
+    # Every folder has a row of its own, so that one left without readings replaces its old rows too.
+    folders = scan_station_files(lines).select(folder_of(F.col("file_path")).alias("folder")).distinct()
     contributions = (readings.groupBy(folder_of(F.col("file_path")).alias("folder"), "station", "kind",
                                       month_start(F.col("ts")).alias("period"))
                      .agg(*_parts(F.col("temp_c"))))
-    (contributions.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (contributions.unionByName(folders, allowMissingColumns=True).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("folder").parquet(store))
 
 
 def merged_monthly_means(spark: SparkSession, store: str) -> DataFrame:
     """Monthly means over every merged folder: partial sums added, divided once."""
-    parts = spark.read.parquet(store)
+    parts = spark.read.parquet(store).filter(F.col("station").isNotNull())
     total = parts.groupBy(*MONTHLY_KEYS).agg(*[F.sum(c).alias(c) for c in PART_COLUMNS])
     # A NULL decimal sum in any folder (overflow) makes the total NULL and selects the fallback.
     nulls = parts.groupBy(*MONTHLY_KEYS).agg(F.count_if(F.col("sum_dec").isNull()).alias("_bad"))
