@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from conftest import lines_df
+from pyspark.sql import functions as F
 
+from tidewater.functions import exact_mean
 from tidewater.operators import cleaning, resample
 
 
@@ -104,3 +107,11 @@ def test_csv_name_filter(spark):
         ("f/a.csv.bak", "a.csv.bak", 1, "x"), ("f/readme.txt", "readme.txt", 1, "x")],
         "file_path string, file_name string, line_no int, line string")
     assert [r["file_name"] for r in cleaning.scan_station_files(df).collect()] == ["a.csv"]
+
+
+@pytest.mark.parametrize("rows", [1_000, 60_000, 500_000])
+def test_exact_mean_does_not_change_with_group_size(spark, rows):
+    for parts in (1, 7):
+        values = spark.range(rows, numPartitions=parts).select(
+            F.when(F.col("id") % 2 == 0, 20.1).otherwise(20.3).alias("v"))
+        assert values.agg(exact_mean(F.col("v")).alias("a"), exact_mean(F.col("v"), 6, 20).alias("b")).first() == (20.2, 20.2)
