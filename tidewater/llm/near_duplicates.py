@@ -32,7 +32,7 @@ BANDS, BAND_REGISTERS, MANTISSA = 32, 5, 10
 REGISTERS = BANDS * BAND_REGISTERS
 SIMILARITY = 80  # per cent
 ROUNDS = 2
-BLOCK = 1000     # members of a bucket that one task compares with as many others, about
+BLOCK = 2500     # members of a bucket that one task compares with as many others, about
 
 _random = np.random.default_rng(20_11_1973)
 _BYTE = _random.integers(0, 1 << 64, 256, np.uint64)
