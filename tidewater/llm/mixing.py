@@ -110,9 +110,14 @@ def apply_mix(docs: DataFrame, plan: DataFrame, sized: str = "sized", into: str
 
 def mix_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                   source_col: str = "source") -> DataFrame:
-    """The mixed corpus: every document as often as the mix takes it, columns as they were."""
+    """The mixed corpus: every document as often as the mix takes it, columns as they were.
+
+    The texts are read twice: for the sizes, which every level of the plan uses, and for
+    the documents taken.
+    """
+    ensure_checkpoint_dir(docs.sparkSession)
     sized = size_documents(docs, id_col, text_col, source_col, "__sized")
-    mixed = apply_mix(sized, plan_mix(sized.select("__sized.*")), "__sized", "__mix")
+    mixed = apply_mix(sized, plan_mix(sized.select("__sized.*").checkpoint()), "__sized", "__mix")
     return mixed.where("__mix.takes > 0").withColumn(
         "__copy", F.explode(F.sequence(F.lit(1), F.col("__mix.takes")))).select(
         *[F.col(f"`{c}`") for c in docs.columns])

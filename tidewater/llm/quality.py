@@ -130,8 +130,13 @@ def judge_documents(measured: DataFrame, source_col: str = "source", measures: s
 
 
 def keep_good_documents(docs: DataFrame, text_col: str = "text", source_col: str = "source") -> DataFrame:
-    """The documents that pass, with their columns as they were."""
-    measured = measure_documents(docs, text_col, "__measures")
+    """The documents that pass, with their columns as they were.
+
+    Measuring costs far more than storing, so the measured documents are stored once and
+    then read for the rates and for the verdicts.
+    """
+    ensure_checkpoint_dir(docs.sparkSession)
+    measured = measure_documents(docs, text_col, "__measures").checkpoint()
     return judge_documents(measured, source_col, "__measures", "__verdict").where(
         "__verdict.kept").select(*[F.col(f"`{c}`") for c in docs.columns])
 
