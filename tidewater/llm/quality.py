@@ -58,8 +58,8 @@ def measure_documents(docs: DataFrame, text_col: str = "text", into: str = "meas
     # Windows sorted by content: equal neighbours repeat, and give back where they stand.
     ordered = fence(counted.withColumn("windows", F.when(
         F.size(F.array_distinct("windows")) < F.size("windows"),
-        F.array_sort(F.transform("windows", lambda w, i: F.struct(w.alias("window"), i.alias("at")))))))
-    repeated = F.array_sort(F.transform(
+        F.sort_array(F.transform("windows", lambda w, i: F.struct(w.alias("window"), i.alias("at")))))))
+    repeated = F.sort_array(F.transform(
         F.filter("windows", lambda w, i: (F.get("windows", i - 1)["window"] == w["window"])
                  | (F.get("windows", i + 1)["window"] == w["window"])), lambda w: w["at"]))
     placed = fence(ordered.withColumn("windows", repeated))
