@@ -122,7 +122,9 @@ def test_quality_counts_equal_a_plain_count(docs, nothing):
             len(words), sum(map(len, words)), len(repeated), len(lines) - len(set(lines)), len(re.findall(r"[#*$%&|<>]", text)))
         assert row.verdict.base_failed == (len(words) < 50 or len(repeated) > 0.5 * len(words))
     assert quality.keep_good_documents(nothing).count() == 0
-    assert quality.keep_good_documents(docs).columns == docs.columns
+    kept = quality.keep_good_documents(docs)
+    assert kept.columns == docs.columns
+    assert Counter(r.doc_id for r in kept.collect()) == Counter(r.doc_id for r in judged if r.verdict.kept)
 
 
 def test_mix_meets_its_targets(spark, nothing):
@@ -138,6 +140,8 @@ def test_mix_meets_its_targets(spark, nothing):
     assert abs(sum(r.target for r in rows) - total) < 1e-6 * total
     for r in rows:
         assert abs(r.taken - r.target) <= 9 and r.target <= 3 * r["size"] + 1e-9 and r.most <= 3
+    taken = {r.doc_id: r["count"] for r in mixing.mix_documents(docs).groupBy("doc_id").count().collect()}
+    assert taken == {r.doc_id: r.mix.takes for r in mixed.collect() if r.mix.takes}
     assert mixing.mix_documents(nothing).count() == 0
 
 
