@@ -127,6 +127,19 @@ def test_quality_counts_equal_a_plain_count(docs, nothing):
     assert Counter(r.doc_id for r in kept.collect()) == Counter(r.doc_id for r in judged if r.verdict.kept)
 
 
+def test_soft_limits_move_with_the_source(spark):
+    # Made-up documents of 60 different words, six to a line.
+    words = [f"word{i}" for i in range(60)]
+    lines = [" ".join(words[i:i + 6]) for i in range(0, 60, 6)]
+    texts = {"plain": lines, "junk": [*lines, "#" * 24], "some symbols": [*lines, "#" * 9],
+             "repeated lines": [*lines, *["so", "it", "goes"] * 3]}
+    rows = [(f"{source} {name}", source, "\n".join(text)) for source in ("good", "poor") for name, text in texts.items()]
+    rows += [(f"more {i}", "good", "\n".join(lines)) for i in range(60)] + [(f"less {i}", "poor", "short") for i in range(60)]
+    kept = quality.keep_good_documents(spark.createDataFrame(rows, "doc_id string, source string, text string"))
+    assert {r.doc_id for r in kept.collect() if not r.doc_id.startswith("more")} == {
+        "good plain", "good some symbols", "good repeated lines", "poor plain"}
+
+
 def test_mix_meets_its_targets(spark, nothing):
     docs = spark.range(6000).select(
         F.col("id").alias("doc_id"), F.expr("repeat('w ', 1 + cast(id % 9 as int))").alias("text"),

@@ -1,7 +1,8 @@
 """Quality rules judged by document and by the source a document comes from.
 
-Hard rules reject a document by itself. Soft rules only count against it when its
-source fails rules often: the share of failing documents of each source is shrunk
+Hard rules reject a document by itself. The limits of the soft rules depend on its
+source: wide where documents seldom fail rules, so that only gross cases go, and
+narrower the more of them do. The share of failing documents of each source is shrunk
 towards the overall share with a beta prior fitted to all sources, so a source
 with few documents is not judged by chance. A document that fails no rule is
 always kept.
@@ -23,10 +24,13 @@ SYMBOLS = "#*$%&|<>"
 
 MIN_WORDS = 50
 MAX_REPEATED = 0.5      # share of words inside a three-word window that occurs again
-MAX_DUP_LINES = 0.3     # duplicated lines per line with a word
-MAX_SYMBOLS = 0.1       # symbols per word
-WORD_LENGTH = (2.5, 12.0)
-MAX_SOURCE_RATE = 0.5   # shrunk share of failing documents from which soft rules reject
+
+# Soft limits: in a source without failing documents, and from POOR_SOURCE_RATE on.
+MAX_DUP_LINES = (1.0, 0.3)      # duplicated lines per line with a word
+MAX_SYMBOLS = (0.3, 0.1)        # symbols per word
+MIN_WORD_LENGTH = (1.5, 2.5)
+MAX_WORD_LENGTH = (30.0, 12.0)
+POOR_SOURCE_RATE = 0.5          # shrunk share of failing documents
 
 # Strength of the prior, in documents, when the sources do not differ measurably.
 MAX_PRIOR = 10_000.0
@@ -82,13 +86,23 @@ def hard_failure(measures: str = "measures"):
         100 * m["n_repeat_words"] > round(100 * MAX_REPEATED) * m["n_words"])
 
 
-def soft_failure(measures: str = "measures"):
-    """Whether a document looks doubtful: repeated lines, many symbols, odd word lengths."""
+def soft_failure(measures: str = "measures", source_rate=None):
+    """Whether a document looks doubtful: repeated lines, many symbols, odd word lengths.
+
+    ``source_rate`` is a column with the share of failing documents of its source; the
+    limits move with it. Without it the narrowest limits hold.
+    """
+    ease = F.lit(0.0) if source_rate is None else F.greatest(F.lit(0.0), 1 - source_rate / POOR_SOURCE_RATE)
+
+    def limit(bounds):
+        wide, narrow = bounds
+        return narrow + (wide - narrow) * ease
+
     m = F.col(measures)
     n = F.greatest(m["n_words"], F.lit(1))
     length = m["word_chars"] / n
-    return ((m["n_dup_lines"] > MAX_DUP_LINES * m["n_lines"]) | (m["n_symbols"] > MAX_SYMBOLS * n)
-            | (length < WORD_LENGTH[0]) | (length > WORD_LENGTH[1]))
+    return ((m["n_dup_lines"] > limit(MAX_DUP_LINES) * m["n_lines"]) | (m["n_symbols"] > limit(MAX_SYMBOLS) * n)
+            | (length < limit(MIN_WORD_LENGTH)) | (length > limit(MAX_WORD_LENGTH)))
 
 
 def source_rates(measured: DataFrame, source_col: str = "source", measures: str = "measures") -> DataFrame:
@@ -121,7 +135,7 @@ def judge_documents(measured: DataFrame, source_col: str = "source", measures: s
     rates = source_rates(measured, source_col, measures).select(
         F.col("source").alias("__source"), F.col("rate").alias("__rate"))
     base = hard_failure(measures)
-    doubtful = soft_failure(measures) & (F.col("__rate") >= MAX_SOURCE_RATE)
+    doubtful = soft_failure(measures, F.col("__rate"))
     keep = [F.col(f"`{c}`") for c in measured.columns if c != into]
     return measured.join(
         broadcast_if_small(rates), F.col(source_col).eqNullSafe(F.col("__source")), "left").select(
