@@ -234,3 +234,14 @@ def test_personal_data_equals_plain_patterns_and_judges_held_out_examples(docs):
     right = sum((trees.chance(personal_data.features(*r[:4])) >= bounds[r[1]]) == r[4] for r in rows)
     assert right / len(rows) >= 0.97
     assert personal_data.redact_documents(docs).columns == docs.columns
+
+
+def test_neighbouring_numbers_are_all_found():
+    # Made-up numbers; the cards only pass the check digit.
+    judge = personal_data.train_judge()
+    for text, numbers in (
+            ("one 4111111111111111 5500005555555559 two", ["4111111111111111", "5500005555555559"]),
+            ("one +1 (826) 555-4081 190.137.223.204 two", ["+1 (826) 555-4081", "190.137.223.204"]),
+            ("order 1234567812345678 4111111111111111 two", ["4111111111111111"])):
+        found = personal_data.judged_spans(text, judge)
+        assert [text[s:e] for _, s, e, _ in sorted(found, key=lambda c: c[1])] == numbers

@@ -2,8 +2,8 @@
 
 E-mail addresses, IP addresses, card numbers and international phone numbers that
 pass their checks are always reported. Generous generators propose further spans
-(numbers grouped like phone or card numbers, spelled-out addresses, secrets behind
-a key name). Gradient-boosted trees score each by its format and the words before
+(every stretch of digit groups as long as a phone or card number, spelled-out
+addresses, secrets behind a key name). Gradient-boosted trees score each by its format and the words before
 it, and spans above a threshold calibrated for precision are added where they do
 not overlap what is already found.
 """
@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import re
 from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -28,7 +29,10 @@ _IP = re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
-_NUMBER = re.compile(r"[0-9().\x20-]{8,}")
+_NUMBERS = re.compile(r"[+(0-9][+0-9().\x20-]{6,}")
+_GROUP = re.compile(r"\+?\(?[0-9]+")
+_GROUP_BEFORE = re.compile(r"(\+?)[0-9]{1,4}([).\x20-]{1,2})$")
+_GROUP_AFTER = re.compile(r"([).\x20-]{1,2})\(?[0-9]")
 _SPELLED = re.compile(r"[\[(]\s?at\s?[\])]|(?<=\w) at (?=\w)")
 _BEFORE_AT = re.compile(r"[A-Za-z0-9._-]{1,40}\s?$")
 _AFTER_AT = re.compile(r"\s?[A-Za-z0-9-]{1,40}(?:(?:\s?[\[(]\s?dot\s?[\])]\s?| dot |\.)[A-Za-z]{2,20})+")
@@ -80,22 +84,40 @@ def certain_spans(text: str) -> list[tuple[int, int, int]]:
     return found
 
 
-def candidate_spans(text: str) -> list[tuple[int, int, int]]:
-    """Everything that might be personal data; spans may overlap and many are wrong."""
+def number_spans(text: str, start: int = 0, end: int | None = None) -> list[tuple[int, int, int]]:
+    """Every stretch of neighbouring digit groups with 7 to 19 digits; a plus begins a new number."""
     found = []
-    for m in _NUMBER.finditer(text):
-        inner = m[0].strip(" .-)")
-        inner = inner if inner.count("(") <= inner.count(")") else inner.lstrip("(")
-        n = len(digits_of(inner))
-        if 7 <= n <= 19:
-            start = text.index(inner, m.start())
-            found.append((3 if n <= 12 else 2, start, start + len(inner)))
+    for run in _NUMBERS.finditer(text, start, len(text) if end is None else end):
+        groups = [(m.start(), m.end(), len(m[0].lstrip("+("))) for m in _GROUP.finditer(text, *run.span())]
+        for i, (first, _, _) in enumerate(groups):
+            n = 0
+            for at, last, digits in islice(groups, i, None):
+                n += digits
+                if n > 19 or (at > first and text[at] == "+"):
+                    break
+                if n >= 7:
+                    open_only = text[first] == "(" and ")" not in text[first:last]
+                    phone = n <= 12 or (n <= 15 and text[first] == "+")
+                    found.append((3 if phone else 2, first + open_only, last))
+    return found
+
+
+def candidate_spans(text: str, certain: list[tuple[int, int, int]] = ()) -> list[tuple[int, int, int]]:
+    """Everything that might be personal data besides the certain spans.
+
+    Spans may overlap each other and many are wrong; numbers end where a certain span begins.
+    """
+    found, others, at = [], [], 0
+    for start, end in [*sorted(c[1:] for c in certain), (len(text), len(text))]:
+        if at < start:
+            found += number_spans(text, at, start)
+        at = max(at, end)
     for m in _SPELLED.finditer(text):
         left, right = _BEFORE_AT.search(text[max(0, m.start() - 41):m.start()]), _AFTER_AT.match(text, m.end())
         if left and right:
-            found.append((0, m.start() - len(left[0]), right.end()))
-    found += [(4, *m.span(1)) for m in _SECRET.finditer(text)]
-    return found
+            others.append((0, m.start() - len(left[0]), right.end()))
+    others += [(4, *m.span(1)) for m in _SECRET.finditer(text)]
+    return found + [c for c in others if not any(s < c[2] and c[1] < e for _, s, e in certain)]
 
 
 def features(text: str, kind: int, start: int, end: int) -> list[float]:
@@ -103,11 +125,15 @@ def features(text: str, kind: int, start: int, end: int) -> list[float]:
     span, before = text[start:end], text[max(0, start - CONTEXT_CHARS):start].lower()
     groups = [len(g) for g in re.findall(r"[0-9]+", span)]
     n, words = sum(groups), set(re.findall(r"[a-z]+", before))
+    # Digits next to the span: none, apart by blanks, joined by other signs, or a country code.
+    left, right = _GROUP_BEFORE.search(text[max(0, start - 7):start]), _GROUP_AFTER.match(text, end)
     return [
         kind == 0, kind == 4, n, len(span), len(groups), groups[0] if groups else 0, groups[-1] if groups else 0,
         max(groups, default=0), "(" in span, "." in span, "-" in span, " " in span, "[" in span or "(" in span,
         bool(re.search(r"\bdot\b", span)), n >= 13 and luhn(digits_of(span)), len(set(span)) / max(1, len(span)),
-        len(re.findall(r"[A-Za-z]", span)), *(bool(words & set(w)) for w in CONTEXT.values()),
+        len(re.findall(r"[A-Za-z]", span)), span[:1] == "+",
+        3 if left and left[1] else 1 + bool(left[2].strip()) if left else 0, 1 + bool(right[1].strip()) if right else 0,
+        *(bool(words & set(w)) for w in CONTEXT.values()),
     ]
 
 
@@ -165,14 +191,25 @@ def labelled_examples(n: int, seed: int) -> list[tuple[str, int, int, int, bool]
     def letters(k: int) -> str:
         return "".join(map(chr, rng.integers(97, 123, k)))
 
-    def card() -> str:
-        body = digits(14)
-        return next(body + str(c) for c in range(10) if luhn(body + str(c)))
+    def card(length: int = 15) -> str:
+        body = digits(length - 1)
+        number = next(body + str(c) for c in range(10) if luhn(body + str(c)))
+        return pick(["", " ", "-"]).join(number[i:i + 4] for i in range(0, 16, 4)) if length == 16 else number
 
     def phone() -> str:
         a, b, c = digits(3), digits(3), digits(4)
         return pick([f"({a}) {b}-{c}", f"{a}-{b}-{c}", f"{a}.{b}.{c}", f"{a} {b} {c}", f"0{a} {b}{c}"])
 
+    def international() -> str:
+        a, b, c = digits(3), digits(3), digits(4)
+        return f"+{int(rng.integers(1, 100))} " + pick([f"({a}) {b}-{c}", f"{a} {b}{c}", f"{a}-{b}-{c}", f"{a} {b} {c}"])
+
+    def address() -> str:
+        return ".".join(str(int(part)) for part in rng.integers(1, 256, 4))
+
+    def neighbour() -> str:
+        return pick([lambda: card(16), lambda: digits(16), international, phone, address])()
+
     def spelled() -> str:
         at, dot = pick([(" at ", " dot "), (" (at) ", " (dot) "), ("[at]", "[dot]"), (" [at] ", " [dot] "), ("(at)", ".")])
         return f"{letters(6)}{pick(['', '.' + letters(4)])}{at}{letters(7)}{dot}{pick(['com', 'org', 'net'])}"
@@ -182,7 +219,9 @@ def labelled_examples(n: int, seed: int) -> list[tuple[str, int, int, int, bool]
 
     good = [
         (3, ("phone", "call us at", "tel.", "mobile:", "dial", "reach me under", "fax"), phone),
+        (3, ("phone", "call us at", "", "in", letters(5)), international),
         (2, ("card", "visa", "payment by card", "pay with"), card),
+        (2, ("card", "pay with", "", "in", letters(5)), lambda: card(16)),
         (0, ("mail", "contact", "write to", "address:", "", letters(5)), spelled),
         (4, ("token =", "password:", "api_key =", "secret:"), secret),
     ]
@@ -202,8 +241,25 @@ def labelled_examples(n: int, seed: int) -> list[tuple[str, int, int, int, bool]
     for i in range(n):
         personal = i % 2 == 0
         kind, leads, make = pick(good if personal else bad)
-        value, lead = make(), f"{letters(5)} {letters(3)} {pick(leads)} "
-        out.append((f"{lead}{value} {letters(6)}.", kind, len(lead), len(lead) + len(value), personal))
+        value, lead, rest = make(), f"{letters(5)} {letters(3)} {pick(leads)} ", f" {letters(6)}."
+        if kind in (2, 3) and rng.random() < 0.4:
+            if rng.random() < 0.5:
+                lead += f"{neighbour()} "
+            else:
+                rest = f" {neighbour()}{rest}"
+        out.append((f"{lead}{value}{rest}", kind, len(lead), len(lead) + len(value), personal))
+        if personal and kind in (2, 3):
+            # Parts of the number, or it with a piece of its neighbour, are wrong.
+            text, span = out[-1][0], out[-1][2:4]
+            wrong = [c for c in number_spans(text) if c[1] < span[1] and span[0] < c[2] and c[1:] != span]
+            if wrong:
+                out.append((text, *pick(wrong), False))
+        elif kind in (2, 3):
+            # Rows of a table or log: neighbouring numbers that are none together.
+            text = lead + "".join(digits(int(rng.integers(1, 7))) + pick([" ", " ", " ", ".", "-"]) for _ in range(12))
+            spans = number_spans(text, len(lead))
+            by_chance = [c for c in spans if c[0] == 2 and luhn(digits_of(text[c[1]:c[2]]))]
+            out += [(text, *c, False) for c in [pick(spans), pick(spans), *by_chance[:2]]]
     return out
 
 
@@ -236,11 +292,15 @@ def judged_spans(text: str, judge: tuple[BoostedTrees, tuple[float, ...]]) -> li
     """
     trees, bounds = judge
     certain = certain_spans(text)
-    scored = sorted(((trees.chance(features(text, *c)), *c) for c in candidate_spans(text)
-                     if not any(s < c[2] and c[1] < e for _, s, e in certain)), reverse=True)
+    rows = [(tuple(features(text, *c)), *c) for c in candidate_spans(text, certain)]
+    # Tables of numbers hold many stretches of the same format: each is scored once.
+    chances = {row: trees.chance(row) for row in {r[0] for r in rows}}
+    likely = [(chances[row], *c) for row, *c in rows if chances[row] >= bounds[c[0]]]
+    # Secrets come first: a number inside one must not keep the rest of it in the text.
+    likely.sort(key=lambda c: (c[1] == 4, c), reverse=True)
     judged = []
-    for chance, kind, start, end in scored:
-        if chance >= bounds[kind] and not any(s < end and start < e for _, s, e in judged):
+    for _, kind, start, end in likely:
+        if not any(s < end and start < e for _, s, e in judged):
             judged.append((kind, start, end))
     return sorted([(*c, True) for c in certain] + [(*c, False) for c in judged])
 
