@@ -245,3 +245,13 @@ def test_neighbouring_numbers_are_all_found():
             ("order 1234567812345678 4111111111111111 two", ["4111111111111111"])):
         found = personal_data.judged_spans(text, judge)
         assert [text[s:e] for _, s, e, _ in sorted(found, key=lambda c: c[1])] == numbers
+
+
+def test_long_secrets_and_addresses_are_redacted_whole():
+    # Made-up values: random letters and digits in the form of a signed token, and a long name.
+    rng = random.Random(4)
+    token = ".".join("".join(rng.choices("ABCDEFGHIJKLMabcdefghijklm0123456789_-", k=k)) for k in (36, 400, 43))
+    name = ".".join(["maria", "anna", "luisa", "von", "und", "zu", "hohenberg", "lichtenau", "sales"])
+    text = f'use token = "{token}" or contact {name} [at] example [dot] org today'
+    redacted = personal_data.redact(text, personal_data.judged_spans(text, personal_data.train_judge()))
+    assert len(name) > 40 and redacted == 'use token = "[SECRET]" or contact [EMAIL] today'

@@ -34,9 +34,9 @@ _GROUP = re.compile(r"\+?\(?[0-9]+")
 _GROUP_BEFORE = re.compile(r"(\+?)[0-9]{1,4}([).\x20-]{1,2})$")
 _GROUP_AFTER = re.compile(r"([).\x20-]{1,2})\(?[0-9]")
 _SPELLED = re.compile(r"[\[(]\s?at\s?[\])]|(?<=\w) at (?=\w)")
-_BEFORE_AT = re.compile(r"[A-Za-z0-9._-]{1,40}\s?$")
+_NAME = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._-")
 _AFTER_AT = re.compile(r"\s?[A-Za-z0-9-]{1,40}(?:(?:\s?[\[(]\s?dot\s?[\])]\s?| dot |\.)[A-Za-z]{2,20})+")
-_SECRET = re.compile(r"(?i)(?:token|secret|password|passwd|api.?key)\s{0,3}[:=]\s{0,3}[\"']?([^\s\"']{8,200})")
+_SECRET = re.compile(r"(?i)(?:token|secret|password|passwd|api.?key)\s{0,3}[:=]\s{0,3}[\"']?([^\s\"']{8,})")
 
 # Words before a candidate that speak for a kind, or against all.
 CONTEXT = {
@@ -46,6 +46,7 @@ CONTEXT = {
     "against": ("order", "invoice", "isbn", "version", "page", "date", "item", "since", "id", "serial", "between"),
 }
 CONTEXT_CHARS = 24
+FORMAT_CHARS = 200      # of a long span, the format is read from so many characters
 
 
 def luhn(digits: str) -> bool:
@@ -112,17 +113,23 @@ def candidate_spans(text: str, certain: list[tuple[int, int, int]] = ()) -> list
         if at < start:
             found += number_spans(text, at, start)
         at = max(at, end)
+    last = 0
     for m in _SPELLED.finditer(text):
-        left, right = _BEFORE_AT.search(text[max(0, m.start() - 41):m.start()]), _AFTER_AT.match(text, m.end())
-        if left and right:
-            others.append((0, m.start() - len(left[0]), right.end()))
+        right = _AFTER_AT.match(text, m.end())
+        if right:
+            start = end = m.start() - (m.start() > 0 and text[m.start() - 1].isspace())
+            while start > last and text[start - 1] in _NAME:
+                start -= 1
+            if start < end:
+                others.append((0, start, right.end()))
+        last = m.end()
     others += [(4, *m.span(1)) for m in _SECRET.finditer(text)]
     return found + [c for c in others if not any(s < c[2] and c[1] < e for _, s, e in certain)]
 
 
 def features(text: str, kind: int, start: int, end: int) -> list[float]:
     """Format of a span and what stands before it."""
-    span, before = text[start:end], text[max(0, start - CONTEXT_CHARS):start].lower()
+    span, before = text[start:min(end, start + FORMAT_CHARS)], text[max(0, start - CONTEXT_CHARS):start].lower()
     groups = [len(g) for g in re.findall(r"[0-9]+", span)]
     n, words = sum(groups), set(re.findall(r"[a-z]+", before))
     # Digits next to the span: none, apart by blanks, joined by other signs, or a country code.
@@ -214,14 +221,20 @@ def labelled_examples(n: int, seed: int) -> list[tuple[str, int, int, int, bool]
         at, dot = pick([(" at ", " dot "), (" (at) ", " (dot) "), ("[at]", "[dot]"), (" [at] ", " [dot] "), ("(at)", ".")])
         return f"{letters(6)}{pick(['', '.' + letters(4)])}{at}{letters(7)}{dot}{pick(['com', 'org', 'net'])}"
 
+    def signed(parts: int) -> str:
+        signs = np.array(sorted(_LOCAL - set(".%+")))
+        return ".".join("".join(rng.choice(signs, int(rng.integers(20, 300)))) for _ in range(parts))
+
     def secret() -> str:
-        return pick([digits(6) + letters(5) + digits(7), "".join(pick("0123456789abcdef") for _ in range(32))])
+        return pick([digits(6) + letters(5) + digits(7), "".join(pick("0123456789abcdef") for _ in range(32)),
+                     signed(1), signed(3)])
 
     good = [
         (3, ("phone", "call us at", "tel.", "mobile:", "dial", "reach me under", "fax"), phone),
-        (3, ("phone", "call us at", "", "in", letters(5)), international),
+        # These count as personal whatever stands before them, as the certain ones do.
+        (3, ("phone", "call us at", "", "order", "id", letters(5)), international),
         (2, ("card", "visa", "payment by card", "pay with"), card),
-        (2, ("card", "pay with", "", "in", letters(5)), lambda: card(16)),
+        (2, ("card", "pay with", "", "order", "id", letters(5)), lambda: card(16)),
         (0, ("mail", "contact", "write to", "address:", "", letters(5)), spelled),
         (4, ("token =", "password:", "api_key =", "secret:"), secret),
     ]
@@ -255,11 +268,13 @@ def labelled_examples(n: int, seed: int) -> list[tuple[str, int, int, int, bool]
             if wrong:
                 out.append((text, *pick(wrong), False))
         elif kind in (2, 3):
-            # Rows of a table or log: neighbouring numbers that are none together.
-            text = lead + "".join(digits(int(rng.integers(1, 7))) + pick([" ", " ", " ", ".", "-"]) for _ in range(12))
-            spans = number_spans(text, len(lead))
-            by_chance = [c for c in spans if c[0] == 2 and luhn(digits_of(text[c[1]:c[2]]))]
-            out += [(text, *c, False) for c in [pick(spans), pick(spans), *by_chance[:2]]]
+            # Rows of a table or log: neighbouring numbers that are none together, also where
+            # the check digit of a card fits by chance.
+            for size in (3, 12):
+                text = lead + "".join(digits(int(rng.integers(1, 7))) + pick([" ", " ", " ", ".", "-"]) for _ in range(size))
+                spans = number_spans(text, len(lead))
+                by_chance = [c for c in spans if c[0] == 2 and luhn(digits_of(text[c[1]:c[2]]))]
+                out += [(text, *c, False) for c in [*spans[:1], *spans[-1:], *by_chance]]
     return out
 
 
