@@ -119,7 +119,7 @@ def _encoder(source: str) -> BulkEncoder:
 def _encode(docs: DataFrame, path: str, tokenizer: str | None, end_id: int) -> tuple[DataFrame, str]:
     """Write every document's ids, and how many tokens of its source stand before it in its partition."""
     source = docs.sparkSession.sparkContext.broadcast(tokenizer_source(tokenizer))
-    kind = BulkEncoder(source.value).kind
+    kind = _encoder(source.value).kind
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, end = _encoder(source.value), np.array([end_id], kind).tobytes()

@@ -22,9 +22,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidewater.llm.bpe import byte_letters, tokenizer_source
+from tidewater.llm.bpe import tokenizer_source
+from tidewater.llm.bulk_tokens import BulkEncoder
 from tidewater.llm.common import table
-from tidewater.llm.segments import SegmentEncoder
 from tidewater.session import job_output_dir
 
 BLOCK_TOKENS = 1 << 19
@@ -114,34 +114,16 @@ class Codebook:
         return out.T.reshape(-1)[:n]
 
 
-def _id_type(source: str) -> str:
-    from tokenizers import Tokenizer
-
-    return "<u2" if Tokenizer.from_str(source).get_vocab_size() <= 1 << 16 else "<u4"
-
-
 @lru_cache(maxsize=1)
-def _encoder(source: str, kind: str) -> SegmentEncoder:
-    """The tokenizer's model and its remembered segments for all tasks of a worker process."""
-    from tokenizers import Tokenizer
-
-    tokenizer = Tokenizer.from_str(source)
-    model, letters = tokenizer.model, {byte: letter for letter, byte in byte_letters().items()}
-    special = {t.content: number for number, t in tokenizer.get_added_tokens_decoder().items()}
-
-    def encode_word(word: bytes) -> list[int]:
-        text = word.decode("latin-1")
-        # ASCII letters stand for themselves.
-        text = letters[word[0]] + text[1:] if word[1:].isalpha() else text.translate(letters)
-        return [t.id for t in model.tokenize(text)]
-
-    return SegmentEncoder(encode_word, special, kind)
+def _encoder(source: str) -> BulkEncoder:
+    """One encoder for all tasks of a worker process."""
+    return BulkEncoder(source)
 
 
 def _tokenize(source, kind: str, end_id: int):
     """Task function: documents in order to blocks of raw ids."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = _encoder(source.value, kind), np.array([end_id], kind).tobytes()
+        encoder, end = _encoder(source.value), np.array([end_id], kind).tobytes()
         keys, parts, lengths, size, before, shard = [], [], [], 0, 0, 0
 
         def block() -> pa.RecordBatch:
@@ -193,7 +175,7 @@ def write_token_store(docs: DataFrame, path: str, tokenizer: str | None = None,
     """
     spark = docs.sparkSession
     text = tokenizer_source(tokenizer)
-    source, kind = spark.sparkContext.broadcast(text), _id_type(text)
+    source, kind = spark.sparkContext.broadcast(text), _encoder(text).kind
     ordered = docs.select(F.col(id_col).cast("long").alias("key"), F.col(text_col).alias("text")).repartitionByRange(
         "key").sortWithinPartitions("key").withColumn("shard", F.spark_partition_id())
     ordered.mapInArrow(
