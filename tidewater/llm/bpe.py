@@ -28,7 +28,8 @@ from tidewater.llm.common import OUTPUT_ROWS, map_rows, table
 from tidewater.llm.segments import SegmentEncoder
 
 _NEVER = float("inf")
-_MAX_ARCS = 2_000_000
+# Arcs remembered, about 150 bytes each; then they are worked out anew.
+_MAX_ARCS = 500_000
 
 
 def byte_letters() -> dict[str, int]:
@@ -159,27 +160,31 @@ def tokenizer_source(tokenizer: str | None = None) -> str:
 
 
 def encode_texts(docs: DataFrame, tokenizer: str | None = None, id_col: str = "doc_id",
-                 text_col: str = "text") -> DataFrame:
+                 text_col: str = "text", decoded_col: str | None = None) -> DataFrame:
     """BPE ids of every text: the id column and ``token_ids`` (packed little-endian 32-bit).
 
-    A null text counts as empty and gets no ids. Repeated rows and null ids come
-    back as they are; other columns are not read. The tokenizer file is read where
-    the job is started and sent to the tasks.
+    With ``decoded_col``, a column of that name holds what the ids decode to. A null text
+    counts as empty and gets no ids. Repeated rows and null ids come back as they are;
+    other columns are not read. The tokenizer file is read where the job is started and
+    sent to the tasks.
     """
     source = docs.sparkSession.sparkContext.broadcast(tokenizer_source(tokenizer))
+    names = [id_col, "token_ids", *([decoded_col] if decoded_col else [])]
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        _, segments = _compiled(source.value)
+        automaton, segments = _compiled(source.value)
         for batch in batches:
-            ids = segments.encode_all(batch.column(1))
-            for at in range(0, batch.num_rows, OUTPUT_ROWS):
-                yield pa.RecordBatch.from_arrays([
-                    batch.column(0).slice(at, OUTPUT_ROWS), pa.array(ids[at:at + OUTPUT_ROWS], pa.binary())],
-                    [id_col, "token_ids"])
+            for at in range(0, batch.num_rows, OUTPUT_ROWS * 4):
+                part = batch.slice(at, OUTPUT_ROWS * 4)
+                ids = segments.encode_all(part.column(1))
+                columns = [part.column(0), pa.array(ids, pa.binary())]
+                if decoded_col:
+                    columns.append(pa.array(map(automaton.decode, ids), pa.string()))
+                yield pa.RecordBatch.from_arrays(columns, names)
 
     kind = dict(docs.select(id_col).dtypes)[id_col]
     return docs.select(F.col(id_col).alias("key"), F.col(text_col).alias("text")).mapInArrow(
-        encode, f"`{id_col}` {kind}, token_ids binary")
+        encode, f"`{id_col}` {kind}, token_ids binary" + (f", `{decoded_col}` string" if decoded_col else ""))
 
 
 def decode_texts(encoded: DataFrame, tokenizer: str | None = None, id_col: str = "doc_id") -> DataFrame:
@@ -196,8 +201,8 @@ def decode_texts(encoded: DataFrame, tokenizer: str | None = None, id_col: str =
 
 def token_round_trip(spark: SparkSession, tables_dir: str, tokenizer: str | None = None) -> DataFrame:
     """Token counts and digests of every document's ids and of the text they decode to."""
-    encoded = encode_texts(table(spark, tables_dir, "documents", "doc_id", "text"), tokenizer)
-    return decode_texts(encoded, tokenizer).select(
+    encoded = encode_texts(table(spark, tables_dir, "documents", "doc_id", "text"), tokenizer, decoded_col="text")
+    return encoded.select(
         "doc_id", F.expr("octet_length(token_ids) div 4").cast("long").alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"),
         F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"))

@@ -38,7 +38,7 @@ class SegmentEncoder:
     """
 
     def __init__(self, encode_word: Callable[[bytes], list[int]], special: dict[str, int], kind: str,
-                 limit: int = 500_000):
+                 limit: int = 200_000):
         self._encode_word, self._special, self._limit = encode_word, special, limit
         self._format = {"<u2": "H", "<u4": "I"}[kind]
         self._cut = regex.compile("(" + "|".join(
