@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
 # Digits a decimal sum has beyond those of its values.
@@ -63,6 +63,20 @@ def decimal_sum_parts(value: Column, int_digits: int = 12, scale: int = 12) -> l
     ]
 
 
+def merged_parts(prefix: str = "", over: WindowSpec | None = None) -> list[Column]:
+    """Sums of the partials of :func:`decimal_sum_parts`, as aggregates or over a window.
+
+    ``prefix`` stands before the names of the columns read and made. A group that holds a
+    partial sum which did not fit its decimal gets no decimal sum either.
+    """
+    total, n, n_dec, plain = (F.col(prefix + c) for c in ("sum_dec", "n", "n_dec", "sum_double"))
+    sums = [F.try_sum(total), F.sum(n), F.sum(n_dec), F.sum(plain), F.count_if(total.isNull() & (n_dec > 0))]
+    if over is not None:
+        sums = [s.over(over) for s in sums]
+    sums[0] = F.when(sums.pop() == 0, sums[0])
+    return [s.alias(prefix + c) for s, c in zip(sums, ("sum_dec", "n", "n_dec", "sum_double"))]
+
+
 def mean_from_parts(sum_dec: Column, n: Column, n_dec: Column, sum_double: Column) -> Column:
     """Row expression: exact mean from merged partials of :func:`decimal_sum_parts`."""
     return F.coalesce(F.when(n_dec == n, _exact_quotient(sum_dec, n)), F.try_divide(sum_double, n))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewater.operators.cleaning import classify_lines
-from tidewater.operators.header_scan import is_missing, readable_files, scan_by_header
+from tidewater.operators.header_scan import is_missing, scan_by_header, stored_headers
 from tidewater.sources.file_names import with_name_parts
 
 # Readings from this date on mark a station as starting late (trend work skips them).
@@ -30,9 +30,10 @@ def missing_data_audit(csv_lines: DataFrame) -> DataFrame:
     data rows still gets a row. File markers and data rows go through one
     aggregation, so no join is needed to keep such stations.
     """
-    rows = scan_by_header(csv_lines).select(
+    heads = stored_headers(csv_lines)
+    rows = scan_by_header(csv_lines, heads=heads).select(
         "station", "kind", "ts", is_missing(F.col("temp_text")).alias("missing"), F.lit(1).alias("is_row"))
-    markers = readable_files(csv_lines).select(
+    markers = heads.select(
         "station", "kind", F.lit(None).cast("timestamp_ntz").alias("ts"),
         F.lit(None).cast("boolean").alias("missing"), F.lit(0).alias("is_row"))
     pooled = rows.unionByName(markers)

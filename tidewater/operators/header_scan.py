@@ -20,6 +20,7 @@ from tidewater.sources.file_names import with_name_parts
 
 TIME_HEADER = "datetimestamp"
 TEMP_HEADER = {"wq": "temp", "met": "atemp"}
+FLAG_PREFIX = "f_"  # the quality flags of a column x stand in column f_x
 POSITIONAL = {"ts": 2, "wq": 6, "met": 7}  # where the positional reader looks
 # Header tables of up to this size are broadcast to the data lines; larger ones
 # are joined with a shuffle on the file path.
@@ -34,9 +35,10 @@ NA_TOKENS = ("#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "
 def file_headers(csv_lines: DataFrame) -> DataFrame:
     """One row per water or air file: its header positions.
 
-    Returns ``file_path, station, kind, ts_pos, temp_pos`` (0-based; NULL when
-    the header lacks the name). Nutrient files and files of unknown kind are
-    left out; files without a time column are kept with ``ts_pos`` NULL.
+    Returns ``file_path, station, kind, ts_pos, temp_pos, flag_pos`` (0-based; NULL
+    when the header lacks the name). ``flag_pos`` is the column of the temperature's
+    quality flags. Nutrient files and files of unknown kind are left out; files without
+    a time column are kept with ``ts_pos`` NULL.
     """
     heads = with_name_parts(csv_lines.filter(F.col("line_no") == 1), "file_name")
     heads = heads.filter(F.col("kind").isin("wq", "met"))
@@ -50,7 +52,8 @@ def file_headers(csv_lines: DataFrame) -> DataFrame:
     return (heads.select("file_path", "station", "kind", names.alias("_names"))
             .select("file_path", "station", "kind",
                     position(F.lit(TIME_HEADER)).alias("ts_pos"),
-                    position(temp_name).alias("temp_pos")))
+                    position(temp_name).alias("temp_pos"),
+                    position(F.concat(F.lit(FLAG_PREFIX), temp_name)).alias("flag_pos")))
 
 
 def readable_files(csv_lines: DataFrame) -> DataFrame:
@@ -75,49 +78,59 @@ def csv_cells(line: Column) -> Column:
     return F.transform(cells, unquote)
 
 
-def _width_and_size(heads: DataFrame) -> tuple[int, int]:
-    """Bytes of the header table, and the number of cells a data line must be parsed into."""
-    row = heads.agg(F.coalesce(F.sum(F.octet_length("file_path") + 64), F.lit(0)).alias("n"),
-                    F.max(F.greatest("ts_pos", F.coalesce("temp_pos", F.lit(0)))).alias("w")).first()
-    return int(row["n"]), int(row["w"] or 0) + 1
+def stored_headers(csv_lines: DataFrame) -> DataFrame:
+    """The readable files' header positions, stored below the shared folder.
+
+    One row per file. Jobs that need the headers more than once read this table, so the
+    raw lines are scanned for headers once.
+    """
+    ensure_checkpoint_dir(csv_lines.sparkSession)
+    return readable_files(csv_lines).checkpoint(eager=True)
+
+
+def cells_by_header(csv_lines: DataFrame, heads: DataFrame, widest: Column,
+                    max_broadcast_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Data lines of the files in ``heads`` with their cells in an array column ``_cells``.
+
+    ``heads`` is a stored table with a row per file; ``widest`` is the last position that
+    a file's lines are read at, which decides how many cells the CSV parser produces.
+    The size of ``heads`` decides whether it is broadcast to the data lines or joined
+    with a shuffle. Blank lines are not data rows.
+    """
+    row = heads.agg(F.coalesce(F.sum(F.octet_length("file_path") + 64), F.lit(0)).alias("size"),
+                    F.coalesce(F.max(widest), F.lit(0)).alias("last")).first()
+    side = F.broadcast(heads) if row["size"] <= max_broadcast_bytes else heads
+    data = (csv_lines.filter((F.col("line_no") > 1) & (unicode_trim(F.col("line")) != ""))
+            .select("file_path", "line_no", "line"))
+    width = row["last"] + 1
+    parsed = F.from_csv(F.col("line"), ", ".join(f"c{i} string" for i in range(width)), _CSV_OPTIONS)
+    # A projection of its own: the cells are computed once per line, and later
+    # expressions refer to them by column.
+    return data.join(side, "file_path", "inner").withColumn(
+        "_cells", F.array(*[parsed[f"c{i}"] for i in range(width)])).drop("line")
 
 
-def scan_by_header(csv_lines: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+def scan_by_header(csv_lines: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
+                   heads: DataFrame | None = None, flags: bool = False) -> DataFrame:
     """Data rows of readable water and air files, read by header name.
 
     Returns ``file_path, line_no, station, kind, ts, temp_text``. The time cell
     is parsed with the sensor time rule (NULL when it fails; the row stays);
     the temperature cell is kept exactly as written, NULL when the column or
-    cell is absent or empty. Blank lines are not data rows.
-
-    The header table (one row per file) is stored once below the shared
-    folder; its size decides whether it is broadcast to the data lines or
-    joined with a shuffle, and its widest position sets how many cells the CSV
-    parser produces per line.
+    cell is absent or empty. With ``flags``, ``flag_text`` is the cell of the
+    temperature's quality flag, read the same way. ``heads`` are the stored headers
+    of these files, if the caller has them already.
     """
-    spark = csv_lines.sparkSession
-    ensure_checkpoint_dir(spark)
-    heads = readable_files(csv_lines).checkpoint(eager=True)
-    size, width = _width_and_size(heads)
-    side = F.broadcast(heads) if size <= max_broadcast_bytes else heads
-    data = (csv_lines.filter((F.col("line_no") > 1) & (unicode_trim(F.col("line")) != ""))
-            .select("file_path", "line_no", "line"))
-    joined = data.join(side, "file_path", "inner")
-    schema = ", ".join(f"c{i} string" for i in range(width))
-    parsed = F.from_csv(F.col("line"), schema, _CSV_OPTIONS)
-    # Each step is its own projection so the parsed cells are computed once
-    # per line and later expressions refer to them by column.
-    staged = joined.withColumn("_cells", F.array(*[parsed[f"c{i}"] for i in range(width)]))
-    staged = staged.select(
+    heads = stored_headers(csv_lines) if heads is None else heads
+    last = F.greatest("ts_pos", F.coalesce("temp_pos", F.lit(0)), *(["flag_pos"] if flags else []))
+    cells = {"ts": "ts_pos", "temp_text": "temp_pos"} | ({"flag_text": "flag_pos"} if flags else {})
+    staged = cells_by_header(csv_lines, heads, last, max_broadcast_bytes).select(
         "file_path", "line_no", "station", "kind",
-        F.get(F.col("_cells"), F.col("ts_pos")).alias("_ts_cell"),
-        F.get(F.col("_cells"), F.col("temp_pos")).alias("_temp_cell"))
-    staged = staged.withColumn("_ts_text", control_trim(F.col("_ts_cell")))
+        *[F.get(F.col("_cells"), F.col(position)).alias(f"_{name}") for name, position in cells.items()])
+    staged = staged.withColumn("_ts_text", control_trim(F.col("_ts")))
     return fence(staged.select(
-        "file_path", "line_no", "station", "kind",
-        parse_sensor_time(F.col("_ts_text")).alias("ts"),
-        F.when(F.col("_temp_cell") != "", F.col("_temp_cell")).alias("temp_text"),
-    ))
+        "file_path", "line_no", "station", "kind", parse_sensor_time(F.col("_ts_text")).alias("ts"),
+        *[F.when(F.col(f"_{name}") != "", F.col(f"_{name}")).alias(name) for name in cells if name != "ts"]))
 
 
 def is_missing(temp_text: Column) -> Column:

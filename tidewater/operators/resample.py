@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.numeric import exact_mean
 from tidewater.functions.time import month_start, week_start
+from tidewater.operators.cleaning import REJECTED_COLUMNS, classify_lines
 
 
 def monthly_mean(readings: DataFrame, keys: tuple[str, ...] = ("station", "kind")) -> DataFrame:
@@ -23,6 +24,23 @@ def monthly_mean(readings: DataFrame, keys: tuple[str, ...] = ("station", "kind"
             .agg(exact_mean(F.col("temp_c")).alias("mean_temp"), F.count("temp_c").alias("n")))
 
 
+def months_and_rejections(csv_lines: DataFrame) -> DataFrame:
+    """Monthly means (compat) and rejected lines from one pass over raw lines.
+
+    Rows with ``rejected`` false are those of :func:`monthly_mean`. The others are the
+    lines the cleaner does not keep, with their reason; ``n`` counts copies of a line.
+    One aggregation makes both: readings meet by station, kind and month, rejected lines
+    each by their own place, so the raw lines are scanned and parsed once.
+    """
+    rejected = F.col("reason").isNotNull()
+    lines = classify_lines(csv_lines, "compat", [*REJECTED_COLUMNS, "station", "kind", "ts", "temp_c"])
+    keys = {"rejected": rejected, "period": F.when(~rejected, month_start(F.col("ts")))}
+    keys |= {c: F.when(~rejected, F.col(c)) for c in ("station", "kind")}
+    keys |= {c: F.when(rejected, F.col(c)) for c in REJECTED_COLUMNS}
+    return lines.groupBy(*[value.alias(name) for name, value in keys.items()]).agg(
+        exact_mean(F.when(~rejected, F.col("temp_c"))).alias("mean_temp"), F.count("*").alias("n"))
+
+
 def weekly_mean(readings: DataFrame, keys: tuple[str, ...] = ("station", "kind")) -> DataFrame:
     """Mean and count of ``temp_c`` per key and week starting on Monday."""
     return (readings.groupBy(*keys, week_start(F.col("ts")).alias("week_start"))

@@ -111,9 +111,10 @@ def format_trend_report(trends: DataFrame) -> DataFrame:
 
     ok rows print ``<name>, Total S=.., T=.., Z=.., Sen=.., <label>`` with two
     decimals (half away from zero, ``-0.00`` kept); other rows print
-    ``<name>, Insufficient data``.
+    ``<name>, Insufficient data``. A variable without a report name keeps its own.
     """
-    name = F.create_map(*[x for k, v in REPORT_NAMES.items() for x in (F.lit(k), F.lit(v))])[F.col("variable")]
+    names = F.create_map(*[x for k, v in REPORT_NAMES.items() for x in (F.lit(k), F.lit(v))])
+    name = F.coalesce(names[F.col("variable")], F.col("variable"))
     stats = F.format_string("%s, Total S=%s, T=%s, Z=%s, Sen=%s, %s", name,
                             two_decimals(F.col("s")), two_decimals(F.col("tau")), two_decimals(F.col("z")),
                             two_decimals(F.col("sen_slope")), F.col("significance"))

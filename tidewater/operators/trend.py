@@ -102,14 +102,17 @@ def seasonal_series(adjusted: DataFrame, variables=VARIABLES) -> DataFrame:
             .select("station", "variable", F.month("period").alias("season"), "period", "value"))
 
 
-def season_statistics(values: DataFrame) -> DataFrame:
-    """Per station, variable and season: ``n``, ``s_m``, ``ties``, ``v_m``,
+SERIES_KEYS = ("station", "variable")
+
+
+def season_statistics(values: DataFrame, keys: tuple[str, ...] = SERIES_KEYS) -> DataFrame:
+    """Per series (``keys``) and season: ``n``, ``s_m``, ``ties``, ``v_m``,
     ``slopes`` (every within-season pair slope), the years present (NULL values
     included) and the first and last period with a value."""
     v = values.withColumn("season", F.month("period"))
     point = F.when(F.col("value").isNotNull(),
                    F.struct(F.unix_date("period").alias("day"), F.col("value").alias("value")))
-    seasons = (v.groupBy("station", "variable", "season")
+    seasons = (v.groupBy(*keys, "season")
                .agg(F.array_sort(F.collect_list(point)).alias("pts"),
                     F.collect_set(F.year("period")).alias("years"),
                     F.min(F.when(F.col("value").isNotNull(), F.col("period"))).alias("first_period"),
@@ -123,10 +126,10 @@ def season_statistics(values: DataFrame) -> DataFrame:
             .drop("pts"))
 
 
-def trend_statistics(season_stats: DataFrame) -> DataFrame:
-    """Per station and variable, the totals of both modes.
+def trend_statistics(season_stats: DataFrame, keys: tuple[str, ...] = SERIES_KEYS) -> DataFrame:
+    """Per series (``keys``), the totals of both modes.
 
-    Columns: ``n_years``, ``n_seasons`` (seasons with n >= 2), ``s``,
+    Columns: ``n_points``, ``n_years``, ``n_seasons`` (seasons with n >= 2), ``s``,
     ``var_standard``, ``var_compat``, ``tau_compat``, ``tau_standard``,
     ``n_pairs``, ``sen_slope``, ``first_period``, ``last_period``.
     """
@@ -136,7 +139,8 @@ def trend_statistics(season_stats: DataFrame) -> DataFrame:
         return F.when(used, c)
 
     pairs = F.col("n") * (F.col("n") - 1) / 2
-    agg = season_stats.groupBy("station", "variable").agg(
+    agg = season_stats.groupBy(*keys).agg(
+        F.sum("n").alias("n_points"),
         F.size(F.array_distinct(F.flatten(F.collect_list("years")))).cast("bigint").alias("n_years"),
         F.count_if(used).alias("n_seasons"),
         F.sum(over_used(F.col("s_m"))).alias("s"),

@@ -19,6 +19,7 @@ from tidewater.operators.approx import approx_station_counts as _approx_station_
 from tidewater.session import job_output_dir, path_exists
 from tidewater.sources.file_names import with_name_parts
 from tidewater.sources.sinks import (
+    in_file_order,
     write_csv_with_header,
     write_delimited_text,
     write_lines,
@@ -107,7 +108,7 @@ def missing_data_audit(spark: SparkSession, tables_dir: str, out_dir: str | None
     result = audit.missing_data_audit(csv_lines(spark, tables_dir))
     write_parquet(result, f"{out}/audit")
     stored = spark.read.parquet(f"{out}/audit")
-    write_csv_with_header(stored.coalesce(1), f"{out}/audit_csv")
+    write_csv_with_header(in_file_order(stored, "station"), f"{out}/audit_csv")
     return stored
 
 
@@ -176,13 +177,14 @@ def downsample_monthly_means(spark: SparkSession, tables_dir: str, out_dir: str
     """The downsampling job: csv files to monthly means per station, kind and month.
 
     Writes the monthly table (Parquet, partitioned by kind) and the rejected
-    lines with their reason.
+    lines with their reason. Both come from one pass over the raw lines.
     """
     out = job_output_dir(spark, "downsample_monthly_means", out_dir)
-    lines = csv_lines(spark, tables_dir)
-    write_parquet(cleaning.rejected_rows(lines), f"{out}/rejected")
-    monthly = resample.monthly_mean(cleaning.clean_readings(lines, "compat"))
-    write_parquet(monthly, f"{out}/monthly", partition_by=["kind"])
+    write_parquet(resample.months_and_rejections(csv_lines(spark, tables_dir)), f"{out}/outcome", ["rejected"])
+    outcome = spark.read.parquet(f"{out}/outcome")
+    rejected = outcome.filter("rejected = 'true'").withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), "n")))
+    write_parquet(rejected.select(*cleaning.REJECTED_COLUMNS), f"{out}/rejected")
+    write_parquet(outcome.filter("rejected = 'false'").select(*MONTHLY_COLUMNS), f"{out}/monthly", partition_by=["kind"])
     return spark.read.parquet(f"{out}/monthly").select(*MONTHLY_COLUMNS)
 
 
@@ -224,7 +226,8 @@ def paired_months_from_raw(spark: SparkSession, tables_dir: str, out_dir: str |
     return paired
 
 
-def _adjusted(paired: DataFrame) -> DataFrame:
+def adjusted_months(paired: DataFrame) -> DataFrame:
+    """Paired months with the residual of water on air, from one line fitted to all of them."""
     slope, intercept = regression.line_coefficients(regression.fit_linear(paired))
     return regression.regress_out(paired, slope, intercept).select(
         "station", "period", "air_temp", "water_temp", "residual")
@@ -234,7 +237,7 @@ def adjusted_from_raw(spark: SparkSession, tables_dir: str, out_dir: str | None
     """Paired months with air-removed water residuals from one pooled line;
     writes five-column TSV with the month as ``M-yyyy``."""
     out = job_output_dir(spark, "adjusted_from_raw", out_dir)
-    adjusted = _adjusted(_write_paired(spark, tables_dir, out))
+    adjusted = adjusted_months(_write_paired(spark, tables_dir, out))
     write_parquet(adjusted, f"{out}/adjusted")
     stored = spark.read.parquet(f"{out}/adjusted")
     write_delimited_text(stored, f"{out}/adjusted_tsv",
@@ -255,15 +258,24 @@ def stations_with_sufficient_data(spark: SparkSession, tables_dir: str) -> DataF
 
 # --- raw files to trends --------------------------------------------------------
 
-def _trends_from_raw(spark: SparkSession, tables_dir: str, out: str) -> DataFrame:
-    adjusted = _adjusted(_write_paired(spark, tables_dir, out))
-    trends = trend.seasonal_mann_kendall(adjusted, "compat")
-    write_parquet(trends, f"{out}/trends")
-    stored = spark.read.parquet(f"{out}/trends")
-    write_lines(summary.report_text(summary.format_trend_report(stored)).coalesce(1), f"{out}/report")
+def write_trend_report(trends: DataFrame, path: str) -> None:
+    """The report sentences of all trends as text, by station and variable."""
+    rows = in_file_order(summary.format_trend_report(trends), "station", "variable")
+    write_lines(summary.report_text(rows), path)
+
+
+def store_trends(paired: DataFrame, out: str) -> DataFrame:
+    """Fit the pooled line to stored paired months, test all trends (compat), and write them and their report."""
+    write_parquet(trend.seasonal_mann_kendall(adjusted_months(paired), "compat"), f"{out}/trends")
+    stored = paired.sparkSession.read.parquet(f"{out}/trends")
+    write_trend_report(stored, f"{out}/report")
     return stored
 
 
+def _trends_from_raw(spark: SparkSession, tables_dir: str, out: str) -> DataFrame:
+    return store_trends(_write_paired(spark, tables_dir, out), out)
+
+
 def trends_without_late_starters(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Seasonal trends from raw files over stations whose record starts before 2022.
 
@@ -284,11 +296,7 @@ def trends_without_late_starters(spark: SparkSession, tables_dir: str, out_dir:
             .filter((F.col("station_first_ts") < F.lit(audit.LATE_START).cast("timestamp_ntz"))
                     & (F.col("n_air") > 0) & (F.col("n_water") > 0)))
     write_parquet(kept.select(*PAIRED_COLUMNS), f"{out}/paired")
-    adjusted = _adjusted(spark.read.parquet(f"{out}/paired"))
-    write_parquet(trend.seasonal_mann_kendall(adjusted, "compat"), f"{out}/trends")
-    stored = spark.read.parquet(f"{out}/trends")
-    write_lines(summary.report_text(summary.format_trend_report(stored)).coalesce(1), f"{out}/report")
-    return stored
+    return store_trends(spark.read.parquet(f"{out}/paired"), out)
 
 
 def station_trends_from_raw(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

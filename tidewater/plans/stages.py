@@ -14,7 +14,7 @@ from tidewater.functions.time import month_text
 from tidewater.operators import approx, pairing, regression, summary, trend
 from tidewater.operators.audit import longest_year_run
 from tidewater.session import job_output_dir
-from tidewater.sources.sinks import write_delimited_text, write_lines, write_parquet
+from tidewater.sources.sinks import in_file_order, write_delimited_text, write_lines, write_parquet
 from tidewater.sources.stage_text import (
     normalize_delimiters,
     read_monthly_lines,
@@ -192,7 +192,7 @@ def format_trend_report(spark: SparkSession, tables_dir: str, out_dir: str | Non
     report = summary.format_trend_report(seasonal_mann_kendall_compat(spark, tables_dir))
     write_parquet(report, f"{out}/report_rows")
     stored = spark.read.parquet(f"{out}/report_rows")
-    write_lines(summary.report_text(stored).coalesce(1), f"{out}/report")
+    write_lines(summary.report_text(in_file_order(stored, "station", "variable")), f"{out}/report")
     return stored
 
 
@@ -230,7 +230,8 @@ def seasonal_trend_stage(spark: SparkSession, tables_dir: str, out_dir: str | No
     trends = seasonal_mann_kendall_compat(spark, tables_dir)
     write_parquet(trends, f"{out}/trends")
     stored = spark.read.parquet(f"{out}/trends")
-    write_lines(summary.report_text(summary.format_trend_report(stored)).coalesce(1), f"{out}/report")
+    rows = in_file_order(summary.format_trend_report(stored), "station", "variable")
+    write_lines(summary.report_text(rows), f"{out}/report")
     report = _read_trend_report(
         spark.read.text(f"{out}/report").select(
             F.col("_metadata.file_path").alias("file_path"),

@@ -39,8 +39,17 @@ def write_lines(df: DataFrame, path: str, line_col: str = "line") -> None:
     df.select(F.col(line_col).alias("value")).write.mode("overwrite").text(path)
 
 
+def in_file_order(df: DataFrame, *columns: str) -> DataFrame:
+    """Deal rows to the files of an output so that the files, by name, and their rows are sorted.
+
+    The rows are range-partitioned, so a long report is written by many tasks; Spark
+    merges small ranges, so a short one stays in one file.
+    """
+    return df.repartitionByRange(*columns).sortWithinPartitions(*columns)
+
+
 def write_csv_with_header(df: DataFrame, path: str) -> None:
-    """CSV with a header row and empty cells for NULL values."""
+    """CSV with a header row in every file and empty cells for NULL values."""
     (df.write.mode("overwrite").option("header", "true").option("nullValue", "")
      .option("emptyValue", "").option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss")
      .csv(path))

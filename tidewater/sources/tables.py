@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidewater.session import ensure_checkpoint_dir
+
 # Declared schemas of the input tables. Reading with a schema skips inference
 # and lets the Parquet scan prune to the columns each job uses.
 SCHEMAS = {
@@ -28,16 +30,19 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(tables_dir, name))
 
 
-def read_text_files(spark: SparkSession, path: str, glob: str = "*.csv") -> DataFrame:
-    """Lines of plain text files under ``path`` in the ``sensor_lines`` layout.
+def scan_text_files(spark: SparkSession, path: str, glob: str = "*.csv") -> tuple[DataFrame, DataFrame]:
+    """Lines of plain text files under ``path`` in the ``sensor_lines`` layout, and the files left out.
 
     For deliveries kept as files rather than as a table: each line becomes a row
     with its file path, name and line number. Only names matching ``glob``
-    (case-sensitive) are read, and files that are not valid UTF-8 are skipped.
+    (case-sensitive) are read. Files that are not valid UTF-8 are skipped whole; the
+    second table names them (``file_path``, ``file_name``, ``n_lines``).
 
-    A large file is scanned in several blocks. Lines are counted per block first;
-    a line's number is what the blocks before hold plus its place in its own.
+    A large file is scanned in several blocks. A first scan counts the lines of each
+    block and checks them; a line's number is what the blocks before hold plus its place
+    in its own. The counts are stored, a row for each block.
     """
+    ensure_checkpoint_dir(spark)
     lines = (spark.read.option("pathGlobFilter", glob).option("recursiveFileLookup", "true")
              .text(path)
              .select(F.col("_metadata.file_path").alias("file_path"),
@@ -45,17 +50,25 @@ def read_text_files(spark: SparkSession, path: str, glob: str = "*.csv") -> Data
                      F.col("_metadata.file_block_start").alias("_block"),
                      F.monotonically_increasing_id().alias("_id"),
                      F.col("value").alias("line")))
-    blocks = lines.groupBy("file_path", "_block").agg(
+    blocks = lines.groupBy("file_path", "file_name", "_block").agg(
         F.min("_id").alias("_first"), F.count("*").alias("_lines"),
-        F.bool_and(F.is_valid_utf8("line")).alias("_valid"))
+        F.bool_and(F.is_valid_utf8("line")).alias("_valid")).checkpoint()
     in_file = Window.partitionBy("file_path")
     before = in_file.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     starts = blocks.select(
         "file_path", "_block", "_first", F.coalesce(F.sum("_lines").over(before), F.lit(0)).alias("_before"),
         F.min("_valid").over(in_file).alias("_valid")).filter("_valid")
-    return lines.join(starts, ["file_path", "_block"]).select(
+    numbered = lines.join(starts, ["file_path", "_block"]).select(
         "file_path", "file_name",
         (F.col("_before") + F.col("_id") - F.col("_first") + 1).cast("int").alias("line_no"), "line")
+    skipped = blocks.groupBy("file_path", "file_name").agg(
+        F.sum("_lines").alias("n_lines"), F.bool_and("_valid").alias("_valid")).filter(~F.col("_valid")).drop("_valid")
+    return numbered, skipped
+
+
+def read_text_files(spark: SparkSession, path: str, glob: str = "*.csv") -> DataFrame:
+    """The readable lines of :func:`scan_text_files`."""
+    return scan_text_files(spark, path, glob)[0]
 
 
 def spread_partitions(df: DataFrame, max_partitions: int = 8) -> DataFrame:
