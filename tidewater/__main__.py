@@ -15,13 +15,12 @@ import argparse
 import inspect
 import sys
 
-from tidewater.plans import raw, stages
+from tidewater.plans import network, raw, stages
 from tidewater.streaming import jobs as streaming
 
-_MODULES = (raw, stages, streaming)
+_MODULES = (raw, network, stages, streaming)
 _HELPERS = {"csv_lines", "compat_readings", "monthly_sides", "series_rows", "regression_input",
-            "sensor_line_stream", "stream_home", "latest_rows", "monthly_means_table", "audit_from_summaries",
-            "merge_deliveries", "merged_monthly_means"}
+            "ingest_months"}
 
 
 def available_jobs() -> dict:

@@ -8,7 +8,7 @@ the readings still sends one partial row per month and partition.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.functions.numeric import exact_mean
@@ -24,21 +24,30 @@ def monthly_mean(readings: DataFrame, keys: tuple[str, ...] = ("station", "kind"
             .agg(exact_mean(F.col("temp_c")).alias("mean_temp"), F.count("temp_c").alias("n")))
 
 
-def months_and_rejections(csv_lines: DataFrame) -> DataFrame:
+def months_and_rejections(csv_lines: DataFrame, aggregates: list[Column] | None = None) -> DataFrame:
     """Monthly means (compat) and rejected lines from one pass over raw lines.
 
     Rows with ``rejected`` false are those of :func:`monthly_mean`. The others are the
-    lines the cleaner does not keep, with their reason; ``n`` counts copies of a line.
+    lines the cleaner does not keep, with their reason; ``n_lines`` counts copies of a line.
     One aggregation makes both: readings meet by station, kind and month, rejected lines
     each by their own place, so the raw lines are scanned and parsed once.
+
+    ``aggregates`` over ``temp_c`` (null in rejected lines) may replace the mean.
     """
     rejected = F.col("reason").isNotNull()
-    lines = classify_lines(csv_lines, "compat", [*REJECTED_COLUMNS, "station", "kind", "ts", "temp_c"])
+    lines = classify_lines(csv_lines, "compat", [*REJECTED_COLUMNS, "station", "kind", "ts", "temp_c"]).withColumn(
+        "temp_c", F.when(~rejected, F.col("temp_c")))
     keys = {"rejected": rejected, "period": F.when(~rejected, month_start(F.col("ts")))}
     keys |= {c: F.when(~rejected, F.col(c)) for c in ("station", "kind")}
     keys |= {c: F.when(rejected, F.col(c)) for c in REJECTED_COLUMNS}
     return lines.groupBy(*[value.alias(name) for name, value in keys.items()]).agg(
-        exact_mean(F.when(~rejected, F.col("temp_c"))).alias("mean_temp"), F.count("*").alias("n"))
+        *(aggregates or [exact_mean(F.col("temp_c")).alias("mean_temp")]), F.count("*").alias("n_lines"))
+
+
+def rejected_lines(outcome: DataFrame) -> DataFrame:
+    """The rejected lines of a stored :func:`months_and_rejections`, each as often as it occurred."""
+    copies = F.explode(F.sequence(F.lit(1).cast("long"), F.col("n_lines")))
+    return outcome.filter(F.col("rejected").cast("boolean")).select(*REJECTED_COLUMNS, copies.alias("_copy")).drop("_copy")
 
 
 def weekly_mean(readings: DataFrame, keys: tuple[str, ...] = ("station", "kind")) -> DataFrame:

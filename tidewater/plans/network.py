@@ -123,14 +123,14 @@ def water_heatwaves_by_year(spark: SparkSession, tables_dir: str, out_dir: str |
     return heatwaves.heatwaves_by_year(rated, spark.read.parquet(f"{out}/heatwaves"))
 
 
-def audit_station_folder(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+def audit_station_folder(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """The completeness audit of a folder of station files, with all its subfolders.
 
-    A file that cannot be decoded adds nothing and does not stop the run. Writes the
+    ``tables_dir`` holds the files themselves. A file that cannot be decoded adds nothing and does not stop the run. Writes the
     audit, also as CSV, and the list of files skipped (``skipped_files``).
     """
     out = job_output_dir(spark, "audit_station_folder", out_dir)
-    lines, skipped = scan_text_files(spark, folder)
+    lines, skipped = scan_text_files(spark, tables_dir)
     write_parquet(skipped, f"{out}/skipped_files")
     write_parquet(audit.missing_data_audit(spread_partitions(lines)), f"{out}/audit")
     stored = spark.read.parquet(f"{out}/audit")

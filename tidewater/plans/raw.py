@@ -182,9 +182,9 @@ def downsample_monthly_means(spark: SparkSession, tables_dir: str, out_dir: str
     out = job_output_dir(spark, "downsample_monthly_means", out_dir)
     write_parquet(resample.months_and_rejections(csv_lines(spark, tables_dir)), f"{out}/outcome", ["rejected"])
     outcome = spark.read.parquet(f"{out}/outcome")
-    rejected = outcome.filter("rejected = 'true'").withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), "n")))
-    write_parquet(rejected.select(*cleaning.REJECTED_COLUMNS), f"{out}/rejected")
-    write_parquet(outcome.filter("rejected = 'false'").select(*MONTHLY_COLUMNS), f"{out}/monthly", partition_by=["kind"])
+    write_parquet(resample.rejected_lines(outcome), f"{out}/rejected")
+    monthly = outcome.filter(~F.col("rejected").cast("boolean")).withColumnRenamed("n_lines", "n")
+    write_parquet(monthly.select(*MONTHLY_COLUMNS), f"{out}/monthly", partition_by=["kind"])
     return spark.read.parquet(f"{out}/monthly").select(*MONTHLY_COLUMNS)
 
 
