@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from statistics import median
 
 import pytest
 from hypothesis import given, settings
@@ -135,3 +136,44 @@ def test_season_constant_changes_nothing(spark, jan, shift):
         "variable = 'air_temp'").collect()}
     assert (rows["a"]["s"], rows["a"]["var_s"], rows["a"]["status"]) == (rows["b"]["s"], rows["b"]["var_s"],
                                                                          rows["b"]["status"])
+
+
+def series_of(spark, values, per_year=12):
+    """A seasonal series with a point every month from January 1900 on."""
+    rows = [("long1", "air_temp", i % per_year + 1, dt.date(1900 + i // per_year, i % per_year + 1, 1), float(v))
+            for i, v in enumerate(values)]
+    return spark.createDataFrame(rows, "station string, variable string, season int, period date, value double")
+
+
+@settings(max_examples=15, deadline=None)
+@given(st.lists(st.integers(-3, 3), min_size=2, max_size=70))
+def test_score_and_slope_equal_the_pairs_one_by_one(spark, values):
+    series = series_of(spark, values, per_year=1)
+    score = trend.kendall_score(series).collect()[0]
+    pairs = [(i, j) for j in range(len(values)) for i in range(j)]
+    assert (score["n"], score["s"]) == (len(values), sum(
+        (values[j] > values[i]) - (values[j] < values[i]) for i, j in pairs))
+    slopes = [(values[j] - values[i]) / (dt.date(1900 + j, 1, 1) - dt.date(1900 + i, 1, 1)).days * 365.25 for i, j in pairs]
+    found = trend.sen_slope(series).collect()[0]
+    assert (found["n_pairs"], found["sen_slope"]) == (len(pairs), pytest.approx(median(slopes), abs=1e-12))
+
+
+def test_score_of_a_long_series_is_counted_in_few_steps(spark):
+    # A hundred thousand points have five billion pairs.
+    n = 100_000
+    points = spark.range(1).selectExpr(
+        "'a' AS station", "'air_temp' AS variable", "1 AS season", f"{n} AS n",
+        f"transform(sequence(1, {n}), i -> named_struct('day', i, 'value', CAST(i DIV 2 AS DOUBLE))) AS pts")
+    # Every second point equals the one before it; all others rise.
+    assert points.selectExpr(f"{trend._S_M} AS s").first()["s"] == n * (n - 1) // 2 - (n // 2 - 1)
+
+
+def test_approximate_slope_keeps_its_rank_error(spark):
+    from tidewater.operators.approx import approx_sen_slope
+    values = [(i * 7919) % 1009 for i in range(1200)]
+    found = approx_sen_slope(series_of(spark, values)).collect()[0]
+    slopes = sorted((values[j] - values[i]) / (dt.date(1900 + j // 12, j % 12 + 1, 1) - dt.date(1900 + i // 12, i % 12 + 1, 1)).days * 365.25
+                    for j in range(len(values)) for i in range(j % 12, j, 12))
+    m, middle = len(slopes), -(-len(slopes) // 2)
+    assert found["n_pairs"] == m
+    assert slopes[middle - 1 - m // 100] <= found["approx_sen_slope"] <= slopes[middle - 1 + m // 100]

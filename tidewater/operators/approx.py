@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.operators.trend import _season_stats_of_series
+from tidewater.operators.trend import pair_slopes, series_points
 
 # Sketch accuracy: the rank error of an approximate median is at most m / 10000.
 SLOPE_ACCURACY = 10000
@@ -16,14 +16,12 @@ DISTINCT_RSD = 0.01
 def approx_sen_slope(series: DataFrame, accuracy: int = SLOPE_ACCURACY) -> DataFrame:
     """Approximate seasonal Sen slope per station and variable.
 
-    The exact slope sorts every pair slope of a station and variable in one
-    array. Here the pair slopes of each season feed a mergeable quantile sketch
-    (Greenwald-Khanna, as in ``percentile_approx``) whose memory does not grow
-    with the number of pairs; its rank error is at most ``m / accuracy``.
-    ``n_pairs`` is exact.
+    The pair slopes feed a mergeable quantile sketch (Greenwald-Khanna, as in
+    ``percentile_approx``) one by one, in a single pass; memory grows with the points of
+    a season, not with its pairs. The rank error is at most ``m / accuracy``. ``n_pairs``
+    is exact.
     """
-    seasons = _season_stats_of_series(series).filter(F.col("n") >= 2)
-    slopes = seasons.select("station", "variable", F.explode("slopes").alias("slope"))
+    slopes = pair_slopes(series_points(series))
     return (slopes.groupBy("station", "variable")
             .agg(F.count(F.lit(1)).alias("n_pairs"),
                  F.percentile_approx("slope", 0.5, accuracy).alias("approx_sen_slope")))

@@ -24,9 +24,10 @@ Plan shape: the station-month rows are hash-partitioned by station once; the
 three aggregations that follow (per period, per season, per station and
 variable) all reuse that partitioning, so the whole test costs one shuffle of
 the monthly series. Within a season the points sit in one sorted array whose
-length is the number of years the station reports that month, so the pair
-work per station is ``12 * C(years, 2)`` whatever the raw data volume, and is
-done by JVM higher-order functions without materialising pair rows.
+length is the number of years the station reports that month. JVM higher-order
+functions work on that array: the score is counted in ``n log^2 n`` steps, and the
+slopes of a whole test are ``12 * C(years, 2)`` per station, whatever the raw data
+volume. For longer series, :func:`sen_slope` takes the slopes one by one.
 """
 
 from __future__ import annotations
@@ -35,6 +36,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.functions.numeric import exact_mean
+from tidewater.operators.medians import exact_median
+from tidewater.session import ensure_checkpoint_dir
 
 VARIABLES = ("air_temp", "water_temp", "residual")
 MODES = ("compat", "standard")
@@ -48,11 +51,24 @@ ABOVE_05 = "p value above .05"
 
 TREND_COLUMNS = ["station", "variable", "status", "s", "var_s", "tau", "z", "sen_slope", "significance"]
 
-# Per-season statistics over the date-sorted array ``pts`` of (day, value). Points are
-# read by index: an array built inside a lambda would be built anew for every pair.
-_S_M = """IF(n < 2, 0L, aggregate(sequence(1, n - 1), 0L,
-    (acc, j) -> acc + aggregate(sequence(0, j - 1), 0L,
-        (a, i) -> a + CAST(signum(pts[j].value - pts[i].value) AS BIGINT))))"""
+# Per-season statistics over the date-sorted array ``pts`` of (day, value).
+# The score is twice the number of rising pairs, plus the equal ones, less all pairs. Rising
+# pairs are counted as merge sort meets them: at level k, neighbouring runs of 2^k points are
+# sorted together, and each point of the later run rises over the smaller ones of the first.
+# Later points stand first among equal values, so equal pairs do not count.
+_S_M = """IF(n < 2, 0L, 2 * aggregate(sequence(0, CAST(ceil(log2(n)) AS INT) - 1), 0L, (total, k) -> total + aggregate(
+        array_sort(transform(pts, (p, i) -> named_struct(
+            'runs', shiftright(i, k + 1), 'value', p.value, 'first', 1 - (shiftright(i, k) & 1)))),
+        named_struct('runs', -1, 'firsts', 0L, 'rising', 0L),
+        (acc, x) -> named_struct('runs', x.runs, 'firsts', IF(x.runs = acc.runs, acc.firsts, 0L) + x.first,
+            'rising', acc.rising + IF(x.runs = acc.runs AND x.first = 0, acc.firsts, 0L)),
+        acc -> acc.rising))
+    + aggregate(array_sort(transform(pts, p -> p.value)),
+        named_struct('last', CAST(NULL AS DOUBLE), 'before', 0L, 'equal', 0L),
+        (acc, x) -> named_struct('last', x, 'before', IF(x = acc.last, acc.before + 1, 0L),
+            'equal', acc.equal + IF(x = acc.last, acc.before + 1, 0L)),
+        acc -> acc.equal)
+    - CAST(n AS BIGINT) * (n - 1) DIV 2)"""
 # Equal values are neighbours once sorted, so a tie group ends where the value changes.
 _TIES = """aggregate(array_sort(transform(pts, p -> p.value)),
     named_struct('last', CAST(NULL AS DOUBLE), 'run', 0L, 'sum', 0L),
@@ -109,6 +125,16 @@ def season_statistics(values: DataFrame, keys: tuple[str, ...] = SERIES_KEYS) ->
     """Per series (``keys``) and season: ``n``, ``s_m``, ``ties``, ``v_m``,
     ``slopes`` (every within-season pair slope), the years present (NULL values
     included) and the first and last period with a value."""
+    return (season_points(values, keys)
+            .withColumn("s_m", F.expr(_S_M))
+            .withColumn("ties", F.expr(_TIES))
+            .withColumn("v_m", F.expr("CAST(CAST(n AS BIGINT) * (n - 1) * (2 * n + 5) - ties AS DOUBLE) / 18D"))
+            .withColumn("slopes", F.expr(_SLOPES))
+            .drop("pts"))
+
+
+def season_points(values: DataFrame, keys: tuple[str, ...] = SERIES_KEYS) -> DataFrame:
+    """Per series and season: ``n`` points with a value, sorted by date in ``pts``, and the years and periods present."""
     v = values.withColumn("season", F.month("period"))
     point = F.when(F.col("value").isNotNull(),
                    F.struct(F.unix_date("period").alias("day"), F.col("value").alias("value")))
@@ -117,13 +143,17 @@ def season_statistics(values: DataFrame, keys: tuple[str, ...] = SERIES_KEYS) ->
                     F.collect_set(F.year("period")).alias("years"),
                     F.min(F.when(F.col("value").isNotNull(), F.col("period"))).alias("first_period"),
                     F.max(F.when(F.col("value").isNotNull(), F.col("period"))).alias("last_period")))
-    seasons = seasons.withColumn("n", F.size("pts"))
-    return (seasons
-            .withColumn("s_m", F.expr(_S_M))
-            .withColumn("ties", F.expr(_TIES))
-            .withColumn("v_m", F.expr("CAST(CAST(n AS BIGINT) * (n - 1) * (2 * n + 5) - ties AS DOUBLE) / 18D"))
-            .withColumn("slopes", F.expr(_SLOPES))
-            .drop("pts"))
+    return seasons.withColumn("n", F.size("pts"))
+
+
+def pair_slopes(points: DataFrame, keys: tuple[str, ...] = SERIES_KEYS) -> DataFrame:
+    """Every within-season slope per year as a row of its own: ``keys`` and ``slope``.
+
+    Rows are made one point at a time, so memory grows with the points, not the pairs.
+    """
+    later = points.filter(F.col("n") >= 2).select(*keys, "pts", F.posexplode("pts").alias("i", "p"))
+    slope = "transform(slice(pts, i + 2, size(pts)), q -> (q.value - p.value) / CAST(q.day - p.day AS DOUBLE) * 365.25D)"
+    return later.select(*keys, F.explode(F.expr(slope)).alias("slope"))
 
 
 def trend_statistics(season_stats: DataFrame, keys: tuple[str, ...] = SERIES_KEYS) -> DataFrame:
@@ -227,6 +257,11 @@ def trend_eligibility(adjusted: DataFrame) -> DataFrame:
 
 # --- per-season and per-series views over a seasonal series -----------------
 
+def series_points(series: DataFrame) -> DataFrame:
+    """:func:`season_points` of a seasonal series."""
+    return season_points(series.select("station", "variable", "period", "value").repartition("station"))
+
+
 def _season_stats_of_series(series: DataFrame) -> DataFrame:
     return season_statistics(series.select("station", "variable", "period", "value").repartition("station"))
 
@@ -269,6 +304,15 @@ def trend_significance(series: DataFrame, mode: str = "compat") -> DataFrame:
 
 
 def sen_slope(series: DataFrame) -> DataFrame:
-    """Seasonal Sen slope: the median of all within-season pair slopes, per year."""
-    stats = trend_statistics(_season_stats_of_series(series))
-    return stats.filter(F.col("n_pairs") > 0).select("station", "variable", "n_pairs", "sen_slope")
+    """Seasonal Sen slope: the median of all within-season pair slopes, per year.
+
+    The median is selected by counting slopes below and inside a narrow bracket
+    (:func:`tidewater.operators.medians.exact_median`), so no array holds them all. The
+    points are stored first, since the selection goes over their pairs three times.
+    """
+    ensure_checkpoint_dir(series.sparkSession)
+    points = series_points(series).select(*SERIES_KEYS, "n", "pts").checkpoint()
+    counts = points.filter(F.col("n") >= 2).groupBy(*SERIES_KEYS).agg(
+        F.sum(F.expr("CAST(n AS BIGINT) * (n - 1) DIV 2")).alias("n_pairs"))
+    return counts.join(exact_median(pair_slopes(points), list(SERIES_KEYS), "slope", "sen_slope"), list(SERIES_KEYS)).select(
+        *SERIES_KEYS, "n_pairs", "sen_slope")
