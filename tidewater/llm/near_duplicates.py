@@ -124,7 +124,7 @@ def _likely(a: np.ndarray, b: np.ndarray, n_a, n_b, similarity: int) -> np.ndarr
     return (100 * np.minimum(n_a, n_b) >= similarity * np.maximum(n_a, n_b)) & (estimate(a, b, n_a, n_b) >= bound)
 
 
-def _similar(pairs: DataFrame, classes: DataFrame, similarity: int) -> DataFrame:
+def _similar(pairs: DataFrame, classes: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
     """The pairs (``a``, ``b``) whose full sets are similar: first by signature, then exactly."""
     def likely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -139,14 +139,14 @@ def _similar(pairs: DataFrame, classes: DataFrame, similarity: int) -> DataFrame
                       for a, b in zip(batch.column("shingles_a"), batch.column("shingles_b"))]
             yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
-    def with_both(pairs: DataFrame, *columns: str) -> DataFrame:
+    def with_both(pairs: DataFrame, known: DataFrame, *columns: str) -> DataFrame:
         for end in ("b", "a"):
-            pairs = pairs.join(classes.select(F.col("id").alias(end), *[
+            pairs = pairs.join(known.select(F.col("id").alias(end), *[
                 F.col(c).alias(f"{c}_{end}") for c in columns]), end)
         return pairs
 
-    near = with_both(pairs, "n", "registers").mapInArrow(likely, "a long, b long")
-    return with_both(near, "shingles").mapInArrow(confirm, "a long, b long")
+    near = with_both(pairs, classes, "n", "registers").mapInArrow(likely, "a long, b long")
+    return with_both(near, sets, "shingles").mapInArrow(confirm, "a long, b long")
 
 
 def _signatures(column: pa.Array) -> np.ndarray:
@@ -166,29 +166,26 @@ def _one_against_all(named: DataFrame, turn: int) -> DataFrame:
         F.least("x", "id").alias("a"), F.greatest("x", "id").alias("b")).distinct()
 
 
-def _compare_components(named: DataFrame, classes: DataFrame, similarity: int) -> DataFrame:
+def _compare_components(named: DataFrame, classes: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
     """Links between members of a bucket that are in different components.
 
     A full bucket is dealt into blocks, and each pair of blocks is one group, so no
-    task holds a whole bucket. A pair is looked at in the first band it shares only.
+    task holds a whole bucket. A pair is looked at in the first band it shares only. The
+    signatures are compared first; only members with a likely partner in their group
+    fetch their full sets, which are many times larger.
     """
     mixed = named.groupBy("bucket").agg(
         (F.min("component") != F.max("component")).alias("mixed"), F.count("*").alias("n")).where(
         F.col("mixed") & (F.col("n") > 2)).select("bucket", F.ceil(F.col("n") / BLOCK).alias("blocks")).checkpoint()
-    inside = named.join(broadcast_if_small(mixed), "bucket").join(classes, "id").withColumn(
-        "own", F.pmod(F.xxhash64("id"), F.col("blocks"))).withColumn(
-        "other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    own, parts = F.pmod(F.xxhash64("id"), F.col("blocks")), F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)
+    inside = named.join(broadcast_if_small(mixed), "bucket").join(classes.select("id", "n", "registers"), "id").select(
+        "bucket", "id", "component", "band", "n", "registers", own.alias("own"), F.explode(parts).alias("other")).select(
+        "*", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
 
-    def compare(group: pa.Table) -> pa.Table:
+    def partners(group: pa.Table) -> Iterator[tuple[int, np.ndarray]]:
+        """Each member and the later ones that it may be similar to."""
         ids, component, own, band = (group[c].to_numpy() for c in ("id", "component", "own", "band"))
         sizes, signs = group["n"].to_numpy().astype(float), _signatures(group["registers"])
-        sets, root, links = group["shingles"], {}, []
-
-        def find(part: int) -> int:
-            while root.get(part, part) != part:
-                part = root[part]
-            return part
-
         one_block = own.min() == own.max()
         for i in range(len(ids) - 1):
             rest = np.arange(i + 1, len(ids))
@@ -197,15 +194,33 @@ def _compare_components(named: DataFrame, classes: DataFrame, similarity: int) -
                 bands = (signs[rest] == signs[i]).reshape(len(rest), BANDS, BAND_REGISTERS).all(axis=2)
                 rest = rest[(bands.argmax(axis=1) == band[i]) & _likely(
                     signs[rest], signs[i], sizes[rest], sizes[i], similarity)]
+                if len(rest):
+                    yield i, rest
+
+    def hopeful(group: pa.Table) -> pa.Table:
+        found = np.zeros(group.num_rows, bool)
+        for i, rest in partners(group):
+            found[i] = found[rest] = True
+        return group.filter(pa.array(found))
+
+    def compare(group: pa.Table) -> pa.Table:
+        ids, component, shingles, root, links = group["id"], group["component"].to_numpy(), group["shingles"], {}, []
+
+        def find(part: int) -> int:
+            while root.get(part, part) != part:
+                part = root[part]
+            return part
+
+        for i, rest in partners(group):
             for j in rest.tolist():
                 a, b = find(component[i]), find(component[j])
-                if a != b and _linked(sets[i].as_buffer(), sets[j].as_buffer(), similarity):
+                if a != b and _linked(shingles[i].as_buffer(), shingles[j].as_buffer(), similarity):
                     root[a] = b
-                    links.append((ids[i], ids[j]))
+                    links.append((ids[i].as_py(), ids[j].as_py()))
         return pa.table([pa.array([link[end] for link in links], pa.int64()) for end in (0, 1)], ["a", "b"])
 
-    return inside.groupBy("bucket", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")).applyInArrow(
-        compare, "a long, b long")
+    likely = inside.groupBy("bucket", "i", "j").applyInArrow(hopeful, inside.schema)
+    return likely.join(sets, "id").groupBy("bucket", "i", "j").applyInArrow(compare, "a long, b long")
 
 
 def find_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5,
@@ -234,14 +249,13 @@ def find_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     members = keyed.join(broadcast_if_small(shared), "bucket").checkpoint()
     needed = members.select("id").distinct().checkpoint()
     sets = map_rows(docs.join(broadcast_if_small(needed), "id", "left_semi"), "id long, shingles binary",
-                    lambda: lambda key, text: (key, shingle_set(text, words).tobytes())).dropDuplicates(["id"])
-    candidates = classes.select("id", "n", "registers").join(sets, "id").checkpoint()
+                    lambda: lambda key, text: (key, shingle_set(text, words).tobytes())).dropDuplicates(["id"]).checkpoint()
 
     parts = spark.createDataFrame([], "id long, component long")
     for turn in range(ROUNDS + 1):
         named = members.join(parts, "id", "left").withColumn("component", F.coalesce("component", "id")).checkpoint()
-        links = _similar(_one_against_all(named, turn), candidates, similarity) if turn < ROUNDS \
-            else _compare_components(named, candidates, similarity)
+        links = _similar(_one_against_all(named, turn), classes, sets, similarity) if turn < ROUNDS \
+            else _compare_components(named, classes, sets, similarity)
         parts = connected_components(links.union(parts.toDF("a", "b"))).checkpoint()
 
     found = classes.select("same", "id").join(parts, "id", "left").select(
