@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 from tidewater.session import ensure_checkpoint_dir
 
 
+# Links that one task handles; a graph that has shrunk needs fewer tasks, files and shuffle blocks.
+LINKS_PER_TASK = 20_000
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """Smallest reachable id of every linked node: columns ``id`` and ``component``.
 
@@ -25,11 +29,13 @@ def connected_components(links: DataFrame) -> DataFrame:
         if state == before or not state[0]:
             return edges.select(F.col("u").alias("id"), F.col("v").alias("component")).union(
                 edges.select("v", "v").distinct())
-        before = state
+        before, tasks = state, max(2, -(-state[0] // LINKS_PER_TASK))
+        edges = edges.coalesce(tasks)
         both = edges.union(edges.select("v", "u"))
         smallest = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
         large = both.join(smallest, "u").where(F.col("v") > F.col("u")).select(
-            F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+            F.col("v").alias("u"), F.col("m").alias("v")).coalesce(tasks).distinct().coalesce(tasks)
         smallest = large.groupBy("u").agg(F.min("v").alias("m"))
         small = large.join(smallest, "u").where(F.col("v") != F.col("m")).select("v", "m")
-        edges = small.union(smallest.select("u", "m")).toDF("u", "v").distinct().checkpoint()
+        edges = small.union(smallest.select("u", "m")).toDF("u", "v").coalesce(tasks).distinct().coalesce(
+            tasks).checkpoint()
