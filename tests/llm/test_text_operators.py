@@ -166,6 +166,16 @@ def test_near_duplicates_of_odd_documents(docs, nothing):
     assert near_duplicates.drop_near_duplicates(nothing).count() == 0
 
 
+def test_one_row_of_each_group_stays_whatever_its_id(spark):
+    # Made up: ids that repeat with equal and with other texts, and rows without id.
+    long, other, third = ("".join(f"{w}{i} " for i in range(40)) for w in "abc")
+    rows = [(1, long), (1, long), (1, other), (2, other + "more"), (None, third), (None, third), (None, long), (3, None), (4, "")]
+    kept = near_duplicates.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(r.text.split()[0] for r in kept if r.text) == ["a0", "b0", "c0"]
+    assert {r.doc_id for r in kept if not r.text} == {3, 4}
+    assert (2, other + "more") in kept
+
+
 def test_neighbours_equal_brute_force(spark):
     rng = np.random.default_rng(2)
     vectors = rng.normal(size=(300, 8)) * rng.uniform(0.5, 2, (300, 1))
@@ -255,3 +265,14 @@ def test_long_secrets_and_addresses_are_redacted_whole():
     text = f'use token = "{token}" or contact {name} [at] example [dot] org today'
     redacted = personal_data.redact(text, personal_data.judged_spans(text, personal_data.train_judge()))
     assert len(name) > 40 and redacted == 'use token = "[SECRET]" or contact [EMAIL] today'
+
+
+def test_span_search_equals_a_plain_comparison():
+    rng = random.Random(6)
+    for _ in range(500):
+        spans = sorted((a, a + rng.randrange(1, 9)) for a in rng.choices(range(60), k=rng.randrange(8)))
+        upto = [max(e for _, e in spans[:i + 1]) for i in range(len(spans))]
+        start = rng.randrange(60)
+        end = start + rng.randrange(1, 9)
+        assert personal_data.overlaps([s for s, _ in spans], upto, start, end) == any(
+            s < end and start < e for s, e in spans)

@@ -67,7 +67,8 @@ def plan_mix(sized: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_copies:
 
     ``sized`` has ``source``, ``size`` and ``draw``. A source is taken ``copies`` times
     whole, and its documents with ``draw < below`` once more. The documents between
-    the budget and the threshold are at most those of one finest bucket.
+    the budget and the threshold are at most those of one finest bucket. A source without
+    words has the target 0; without rows there is no plan.
     """
     ensure_checkpoint_dir(sized.sparkSession)
     totals = sized.groupBy("source").agg(F.sum("size").alias("source_size")).checkpoint()
@@ -113,7 +114,10 @@ def mix_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     """The mixed corpus: every document as often as the mix takes it, columns as they were.
 
     The texts are read twice: for the sizes, which every level of the plan uses, and for
-    the documents taken.
+    the documents taken. A null source is a source like any other; null and empty texts
+    have no words and are taken by their hash too. Rows equal in id, source and size are
+    taken or left together, so a source made of repeats may miss its target by as much as
+    they weigh. Without documents the mix is empty.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     sized = size_documents(docs, id_col, text_col, source_col, "__sized")

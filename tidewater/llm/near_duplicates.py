@@ -269,11 +269,26 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
                          similarity: int = SIMILARITY) -> DataFrame:
     """Keep the document with the smallest id of each group, with all its columns.
 
-    Documents without words or without id stay.
+    Documents without words stay. Rows that have no id, or share one, are told apart by
+    their texts; of those equal in both, one stays.
     """
-    found = find_near_duplicates(docs, id_col, text_col, words, similarity)
-    dropped = found.where(F.col(id_col) != F.col("component_id")).select(id_col).distinct().checkpoint()
-    return docs.join(broadcast_if_small(dropped), id_col, "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
+    ensure_checkpoint_dir(docs.sparkSession)
+    columns = [F.col(f"`{c}`") for c in docs.columns]
+    shared = docs.groupBy(F.col(id_col).alias("__id")).count().where(
+        F.col("__id").isNull() | (F.col("count") > 1)).select("__id").checkpoint()
+    # Large keys, so that a row with an id of its own is kept rather than these.
+    own = F.xxhash64(id_col, F.coalesce(text_col, F.lit(""))).bitwiseAND((1 << 62) - 1).bitwiseOR(1 << 62)
+    repeats = not shared.isEmpty()
+    keyed = docs.withColumn("__key", F.col(id_col).cast("long")) if not repeats else docs.join(
+        broadcast_if_small(shared), F.col(id_col).eqNullSafe(F.col("__id")), "left").withColumn(
+        "__key", F.when(F.col(id_col).isNull() | F.col("__id").isNotNull(), own).otherwise(F.col(id_col).cast("long")))
+    found = find_near_duplicates(keyed, "__key", text_col, words, similarity)
+    dropped = found.where(F.col("__key") != F.col("component_id")).select("__key").distinct().checkpoint()
+    kept = keyed.join(broadcast_if_small(dropped), "__key", "left_anti")
+    if repeats:
+        single = F.col("__key") < (1 << 62)
+        kept = kept.where(single).unionAll(kept.where(~single).dropDuplicates(["__key"]))
+    return kept.select(*columns)
 
 
 def duplicate_report(spark: SparkSession, tables_dir: str) -> DataFrame:

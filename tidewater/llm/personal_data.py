@@ -11,8 +11,9 @@ not overlap what is already found.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from functools import lru_cache
-from itertools import islice
+from itertools import accumulate
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -92,7 +93,7 @@ def number_spans(text: str, start: int = 0, end: int | None = None) -> list[tupl
         groups = [(m.start(), m.end(), len(m[0].lstrip("+("))) for m in _GROUP.finditer(text, *run.span())]
         for i, (first, _, _) in enumerate(groups):
             n = 0
-            for at, last, digits in islice(groups, i, None):
+            for at, last, digits in (groups[j] for j in range(i, len(groups))):
                 n += digits
                 if n > 19 or (at > first and text[at] == "+"):
                     break
@@ -103,16 +104,22 @@ def number_spans(text: str, start: int = 0, end: int | None = None) -> list[tupl
     return found
 
 
+def overlaps(starts: list[int], upto: list[int], start: int, end: int) -> bool:
+    """Whether a span overlaps one of those given by their starts, in order, and how far they reach up to each."""
+    before = bisect_left(starts, end)
+    return before > 0 and upto[before - 1] > start
+
+
 def candidate_spans(text: str, certain: list[tuple[int, int, int]] = ()) -> list[tuple[int, int, int]]:
     """Everything that might be personal data besides the certain spans.
 
     Spans may overlap each other and many are wrong; numbers end where a certain span begins.
     """
-    found, others, at = [], [], 0
-    for start, end in [*sorted(c[1:] for c in certain), (len(text), len(text))]:
+    found, others, spans = [], [], sorted(c[1:] for c in certain)
+    starts, upto = [s for s, _ in spans], list(accumulate((e for _, e in spans), max))
+    for at, start in zip([0, *upto], [*starts, len(text)]):
         if at < start:
             found += number_spans(text, at, start)
-        at = max(at, end)
     last = 0
     for m in _SPELLED.finditer(text):
         right = _AFTER_AT.match(text, m.end())
@@ -124,7 +131,7 @@ def candidate_spans(text: str, certain: list[tuple[int, int, int]] = ()) -> list
                 others.append((0, start, right.end()))
         last = m.end()
     others += [(4, *m.span(1)) for m in _SECRET.finditer(text)]
-    return found + [c for c in others if not any(s < c[2] and c[1] < e for _, s, e in certain)]
+    return found + [c for c in others if not overlaps(starts, upto, *c[1:])]
 
 
 def features(text: str, kind: int, start: int, end: int) -> list[float]:
@@ -313,9 +320,12 @@ def judged_spans(text: str, judge: tuple[BoostedTrees, tuple[float, ...]]) -> li
     likely = [(chances[row], *c) for row, *c in rows if chances[row] >= bounds[c[0]]]
     # Secrets come first: a number inside one must not keep the rest of it in the text.
     likely.sort(key=lambda c: (c[1] == 4, c), reverse=True)
-    judged = []
+    judged, starts, ends = [], [], []
     for _, kind, start, end in likely:
-        if not any(s < end and start < e for _, s, e in judged):
+        if not overlaps(starts, ends, start, end):
+            at = bisect_left(starts, start)
+            starts.insert(at, start)
+            ends.insert(at, end)
             judged.append((kind, start, end))
     return sorted([(*c, True) for c in certain] + [(*c, False) for c in judged])
 

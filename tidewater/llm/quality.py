@@ -129,7 +129,8 @@ def judge_documents(measured: DataFrame, source_col: str = "source", measures: s
     """Add a struct column with ``base_failed``, ``source_rate`` and ``kept``.
 
     ``measured`` comes from :func:`measure_documents` and is read twice: once for the
-    rates of the sources, once for the verdicts.
+    rates of the sources, once for the verdicts. A null source is a source like any other,
+    repeated rows count and come back as often as they occur, no rows give no rows.
     """
     ensure_checkpoint_dir(measured.sparkSession)
     rates = source_rates(measured, source_col, measures).select(
@@ -147,7 +148,8 @@ def keep_good_documents(docs: DataFrame, text_col: str = "text", source_col: str
     """The documents that pass, with their columns as they were.
 
     Measuring costs far more than storing, so the measured documents are stored once and
-    then read for the rates and for the verdicts.
+    then read for the rates and for the verdicts. Null and empty texts have too few words
+    and go; repeated rows stay or go together.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     measured = measure_documents(docs, text_col, "__measures").checkpoint()
