@@ -176,14 +176,14 @@ def test_one_row_of_each_group_stays_whatever_its_id(spark):
     assert (2, other + "more") in kept
 
 
-def test_neighbours_equal_brute_force(spark):
+def test_neighbours_in_full_cells_equal_brute_force(spark):
     rng = np.random.default_rng(2)
     vectors = rng.normal(size=(300, 8)) * rng.uniform(0.5, 2, (300, 1))
     vectors[7] = vectors[40]
     rows = [(i, v.tolist()) for i, v in enumerate(vectors)]
     odd = [(900, None), (901, [0.0] * 8), (902, [float("nan")] * 8), (903, [1.0]), (904, [None] * 8)]
     table = spark.createDataFrame(rows + odd, "vec_id long, embedding array<double>")
-    found = neighbors.nearest_neighbors(table, F.col("vec_id") % 20 == 0, k=5).orderBy("query_id", "rank").collect()
+    found = neighbors.nearest_neighbors(table, F.col("vec_id") % 20 == 0, k=5, coverage=1.0).orderBy("query_id", "rank").collect()
     expected = []
     for q in range(0, 300, 20):
         score = vectors @ vectors[q]
@@ -192,6 +192,34 @@ def test_neighbours_equal_brute_force(spark):
     assert neighbors.nearest_neighbors(table.limit(0), F.lit(True)).count() == 0
 
 
+def test_neighbours_among_close_copies_and_repeated_ids(spark):
+    # Made-up vectors: half of them stand in groups of ten close copies, one is stored 31 times.
+    rng = np.random.default_rng(5)
+    vectors = rng.normal(size=(8000, 24))
+    vectors[4000:] = np.repeat(vectors[4000:4400], 10, axis=0) + rng.normal(size=(4000, 24)) * 0.02
+    vectors[3] *= 2
+    rows = [(i, v.tolist()) for i, v in enumerate(vectors)] + [(3, vectors[3].tolist())] * 30
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = {}
+    for r in neighbors.nearest_neighbors(table, F.col("vec_id") % 50 == 0).collect():
+        found.setdefault(r.query_id, set()).add(r.vec_id)
+    recall = []
+    for q in range(0, 8000, 50):
+        score = vectors @ vectors[q]
+        score[q] = -np.inf
+        recall.append(len(found[q] & set(np.argsort(-score)[:20].tolist())) / 20)
+    assert {len(f) for f in found.values()} == {20}
+    assert np.mean(recall) >= 0.9 and min(recall) >= 0.5
+
+
+def test_few_vectors_are_all_neighbours(spark):
+    rng = np.random.default_rng(6)
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(rng.normal(size=(15, 8)))],
+                                  "vec_id long, embedding array<double>")
+    found = neighbors.nearest_neighbors(table, F.col("vec_id") < 3).collect()
+    assert {(r.query_id, r.vec_id) for r in found} == {(q, i) for q in range(3) for i in range(15) if i != q}
+
+
 def test_probes_find_most_neighbours():
     rng = np.random.default_rng(3)
     points = rng.normal(size=(4000, 16))

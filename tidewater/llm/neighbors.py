@@ -6,7 +6,8 @@ cells by a few Gaussian projections, each divided into stretches of equal width.
 a query, the chance that a near vector lies in a cell follows from where the query's
 projections stand between the cuts. Cells are visited from the likeliest on, until
 the chances add up to ``coverage``; the candidates of all tables are then ranked by
-their exact inner products.
+their exact inner products. How near the neighbours are is judged from a sample first. A
+query whose neighbours turn out to be farther visits the cells that this adds.
 
 Cells are matched as blocks: a full cell is split into chunks of bounded size, and a
 task multiplies one chunk of vectors with one chunk of queries.
@@ -14,7 +15,7 @@ task multiplies one chunk of vectors with one chunk of queries.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from math import ceil, log2
 from statistics import NormalDist
 
@@ -30,7 +31,10 @@ TABLES = 2
 WIDTH = 2.5             # of a stretch, in standard deviations of a projection
 COVERAGE = 0.8          # per table: together the tables miss one neighbour in 25
 SAMPLE = 4096           # vectors from which the distance of near neighbours is judged
-CELL_VECTORS = 8192     # vectors a cell holds on average; a smaller table is one cell, searched in full
+FUNCTIONS = (3, 12)     # projections of a table: the fewest and the most
+CELL_VECTORS = 8192     # vectors that a cell holds on average, if the projections suffice
+LEAST_CHANCE = 1e-6     # of a cell that is visited: so there are fewer than a million
+SENT = 65536            # rows of a batch sent to the cells, about
 CHUNK = 16384           # vectors of a cell that one task takes at a time, about; likewise queries
 
 _STEPS = np.linspace(-6, 6, 2401)
@@ -66,9 +70,9 @@ class CellHash:
             for middle in unit @ axes * near:
                 stretch = np.arange(-3, 4)
                 share = np.diff(np.interp((stretch * WIDTH - middle) / spread, _STEPS, _NORMAL))
-                use = np.flatnonzero(share > 1e-3)
-                chance = np.outer(chance, share[use]).ravel()
-                cells = np.column_stack([np.repeat(cells, len(use), axis=0), np.tile(stretch[use], len(cells))])
+                chance = np.outer(chance, share).ravel()
+                cells = np.column_stack([np.repeat(cells, len(share), axis=0), np.tile(stretch[:-1], len(cells))])
+                chance, cells = chance[chance > LEAST_CHANCE], cells[chance > LEAST_CHANCE]
             order = np.argsort(-chance, kind="stable")
             order = order[: np.searchsorted(np.cumsum(chance[order]), coverage) + 1]
             found.append(self._code(number, cells[order]))
@@ -100,8 +104,9 @@ def nearest_neighbors(vectors: DataFrame, is_query, k: int = 20, id_col: str = "
     ``is_query`` is a condition on ``id_col``; every other vector is a candidate, and so
     are the other queries. Returns ``query_id``, ``rank`` (from 1), the id and ``score``
     (exact, in double precision); equal scores go by the smaller id. Vectors that
-    :func:`usable_vectors` leaves out take no part. Rows that
-    repeat an id count as one vector.
+    :func:`usable_vectors` leaves out take no part. Rows that repeat an id count as one
+    vector; if they differ, the nearest counts. A query with fewer than ``k`` other
+    vectors gets all of them. Other columns are not read.
     """
     spark = vectors.sparkSession
     ensure_checkpoint_dir(spark)
@@ -113,7 +118,7 @@ def nearest_neighbors(vectors: DataFrame, is_query, k: int = 20, id_col: str = "
     if not about.n:
         return spark.createDataFrame([], schema)
     sample = rows.orderBy(F.xxhash64("id"), "id").limit(SAMPLE).select("id", "v").toPandas()
-    hashing = CellHash(about.size, min(12, max(0, round(log2(about.n / CELL_VECTORS)))), about.longest)
+    hashing = CellHash(about.size, min(FUNCTIONS[1], max(FUNCTIONS[0], round(log2(about.n / CELL_VECTORS)))), about.longest)
     shared = spark.sparkContext.broadcast((hashing, sample["id"].to_numpy(), np.stack(sample["v"]), about.n))
 
     def pack(batch: pa.RecordBatch) -> np.ndarray:
@@ -125,54 +130,78 @@ def nearest_neighbors(vectors: DataFrame, is_query, k: int = 20, id_col: str = "
             pa.array(np.concatenate([np.zeros(0, np.int64), *cells]), pa.int64()), ids.take(pa.array(at)),
             pa.array([r.tobytes() for r in matrix], pa.binary()).take(pa.array(at))], ["cell", "id", "vector"])
 
+    def send(ids, cells: Iterable[np.ndarray], matrix: np.ndarray) -> Iterator[pa.RecordBatch]:
+        held, first = [], 0
+        for upto, some in enumerate(cells, 1):
+            held.append(some)
+            if upto == len(matrix) or sum(map(len, held)) >= SENT:
+                yield spread(ids.slice(first, upto - first), held, matrix[first:upto])
+                held, first = [], upto
+
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
                 matrix = pack(batch)
                 yield spread(batch.column("id"), list(shared.value[0].cells(matrix)), matrix)
 
-    def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def judged(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        """Parts of the queries, their vectors, and how near the sample lets their last neighbour be."""
         cells, sample_ids, sample, n = shared.value
         rank = max(1, ceil(k * len(sample) / n))
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 part = batch.slice(at, 256)
                 matrix = pack(part)
-                lengths = np.linalg.norm(matrix, axis=1)
-                near = matrix @ sample.T / (lengths[:, None] * cells.longest)
+                lengths = np.linalg.norm(matrix, axis=1) * cells.longest
+                near = matrix @ sample.T / lengths[:, None]
                 near[np.array(part.column("id").to_pylist())[:, None] == sample_ids] = -1
-                near = -np.sort(-near, axis=1)[:, min(rank, len(sample)) - 1]
-                yield spread(part.column("id"), [cells.probes(q, s, coverage) for q, s in zip(matrix, near)], matrix)
+                yield part, matrix, lengths, -np.sort(-near, axis=1)[:, min(rank, len(sample)) - 1]
+
+    def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, matrix, _, near in judged(batches):
+            yield from send(part.column("id"), (
+                shared.value[0].probes(q, s, coverage) for q, s in zip(matrix, near)), matrix)
+
+    def probe_again(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Further cells: all, where too few neighbours were found, else those for the distance found."""
+        probes = shared.value[0].probes
+        for part, matrix, lengths, near in judged(batches):
+            reached = part.column("worst").to_numpy(zero_copy_only=False) / lengths
+            short = part.column("found").to_numpy() < k
+            yield from send(part.column("id"), (
+                np.setdiff1d(probes(q, 0.0, 1.0) if few else probes(q, min(r, s), coverage), probes(q, s, coverage))
+                for q, s, r, few in zip(matrix, near, reached, short)), matrix)
 
     ddl = f"cell long, id {kind}, vector binary"
     points = rows.select("id", "v").mapInArrow(place, ddl).checkpoint()
-    asked = rows.withColumnRenamed("id", id_col).where(is_query).select(
-        F.col(id_col).alias("id"), "v").mapInArrow(probe, ddl).checkpoint()
+    queries = rows.withColumnRenamed("id", id_col).where(is_query).select(F.col(id_col).alias("id"), "v")
 
     def chunks(side: DataFrame, name: str) -> DataFrame:
         return side.groupBy("cell").agg(F.ceil(F.count("*") / CHUNK).cast("int").alias(name))
 
-    sizes = chunks(points, "point_chunks").join(chunks(asked, "query_chunks"), "cell").checkpoint()
+    full = chunks(points, "point_chunks").checkpoint()
 
-    def deal(side: DataFrame, own: str, other: str) -> DataFrame:
+    def deal(side: DataFrame, sizes: DataFrame, own: str, other: str) -> DataFrame:
         """Each row goes to one chunk of its own side and meets every chunk of the other."""
         return side.join(broadcast_if_small(sizes), "cell").select(
             "cell", F.pmod(F.xxhash64("id"), F.col(own)).alias(own),
             F.explode(F.sequence(F.lit(0).cast("long"), F.col(other).cast("long") - 1)).alias(other), "id", "vector")
 
     def best(points: pa.Table, queries: pa.Table) -> pa.Table:
+        points = points.group_by(["id", "vector"]).aggregate([])
         ids, names = np.array(points["id"].to_pylist()), np.array(queries["id"].to_pylist())
         found = [[], [], []]
         if len(ids) and len(names):
             order = np.argsort(ids, kind="stable")
             ids, matrix = ids[order], _matrix(points["vector"])[order]
             asking = _matrix(queries["vector"])
+            wanted = k * int(np.unique(ids, return_counts=True)[1].max())
             for at in range(0, len(names), 256):
                 own, block = names[at:at + 256], asking[at:at + 256]
                 # Rounded, so that equal vectors tie whatever order a product is summed in.
                 score = np.round(block @ matrix.T, 12)
                 score[own[:, None] == ids] = -np.inf
-                take = min(k, len(ids))
+                take = min(wanted, len(ids))
                 top = np.argpartition(-score, take - 1, axis=1)[:, :take]
                 bound = np.take_along_axis(score, top, 1).min(axis=1)
                 for i in np.flatnonzero((score >= bound[:, None]).sum(axis=1) > take):
@@ -186,13 +215,24 @@ def nearest_neighbors(vectors: DataFrame, is_query, k: int = 20, id_col: str = "
         types = [points["id"].type, points["id"].type, pa.float64()]
         return pa.table([pa.array(c, t) for c, t in zip(flat, types)], ["query_id", id_col, "score"])
 
-    keys = ["cell", "point_chunks", "query_chunks"]
-    pairs = deal(points, "point_chunks", "query_chunks").groupBy(*keys).cogroup(
-        deal(asked, "query_chunks", "point_chunks").groupBy(*keys)).applyInArrow(
-        best, f"query_id {kind}, `{id_col}` {kind}, score double")
-    ranked = Window.partitionBy("query_id").orderBy(F.desc("score"), id_col)
-    return pairs.groupBy("query_id", id_col).agg(F.max("score").alias("score")).withColumn(
-        "rank", F.row_number().over(ranked)).where(F.col("rank") <= k).select("query_id", "rank", id_col, "score")
+    def search(asked: DataFrame) -> DataFrame:
+        """The best of every chunk for the queries sent to its cell."""
+        keys = ["cell", "point_chunks", "query_chunks"]
+        sizes = full.join(chunks(asked, "query_chunks"), "cell").checkpoint()
+        return deal(points, sizes, "point_chunks", "query_chunks").groupBy(*keys).cogroup(
+            deal(asked, sizes, "query_chunks", "point_chunks").groupBy(*keys)).applyInArrow(
+            best, f"query_id {kind}, `{id_col}` {kind}, score double")
+
+    def ranked(pairs: DataFrame) -> DataFrame:
+        order = Window.partitionBy("query_id").orderBy(F.desc("score"), id_col)
+        return pairs.groupBy("query_id", id_col).agg(F.max("score").alias("score")).withColumn(
+            "rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", id_col, "score")
+
+    first = ranked(search(queries.mapInArrow(probe, ddl).checkpoint())).checkpoint()
+    reached = first.groupBy(F.col("query_id").alias("id")).agg(F.count("*").alias("found"), F.min("score").alias("worst"))
+    again = queries.join(reached, "id", "left").select(
+        "id", "v", F.coalesce("found", F.lit(0)).alias("found"), F.coalesce("worst", F.lit(0.0)).alias("worst"))
+    return ranked(first.drop("rank").unionAll(search(again.mapInArrow(probe_again, ddl).checkpoint())))
 
 
 def neighbor_report(spark: SparkSession, tables_dir: str) -> DataFrame:
