@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm.common import OUTPUT_ROWS, map_rows, table
+from tidewater.llm.common import OUTPUT_ROWS, free_unused_memory, map_rows, table
 from tidewater.llm.segments import SegmentEncoder
 
 _NEVER = float("inf")
@@ -174,13 +174,14 @@ def encode_texts(docs: DataFrame, tokenizer: str | None = None, id_col: str = "d
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         automaton, segments = _compiled(source.value)
         for batch in batches:
-            for at in range(0, batch.num_rows, OUTPUT_ROWS * 4):
-                part = batch.slice(at, OUTPUT_ROWS * 4)
+            for at in range(0, batch.num_rows, OUTPUT_ROWS * 2):
+                part = batch.slice(at, OUTPUT_ROWS * 2)
                 ids = segments.encode_all(part.column(1))
                 columns = [part.column(0), pa.array(ids, pa.binary())]
                 if decoded_col:
                     columns.append(pa.array(map(automaton.decode, ids), pa.string()))
                 yield pa.RecordBatch.from_arrays(columns, names)
+            free_unused_memory()
 
     kind = dict(docs.select(id_col).dtypes)[id_col]
     return docs.select(F.col(id_col).alias("key"), F.col(text_col).alias("text")).mapInArrow(

@@ -27,6 +27,11 @@ def lower_ascii(text: Column) -> Column:
     return F.translate(text, UPPER, UPPER.lower())
 
 
+def free_unused_memory() -> None:
+    """Hand back what Arrow keeps for later batches: a Python worker outlives its task and would hold it."""
+    pa.default_memory_pool().release_unused()
+
+
 def map_rows(df: DataFrame, ddl: str, start: Callable[[], Callable[..., tuple]]) -> DataFrame:
     """Apply a Python function to every row, in Arrow batches.
 
@@ -44,6 +49,7 @@ def map_rows(df: DataFrame, ddl: str, start: Callable[[], Callable[..., tuple]])
                 made = list(zip(*map(work, *columns)))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(values, kind) for values, kind in zip(made, types)], names)
+            free_unused_memory()
 
     return df.mapInArrow(run, ddl)
 
