@@ -57,3 +57,10 @@ def test_trend_test_shuffles_the_series_once(spark):
     df = trend.seasonal_mann_kendall(stages.series_rows(spark, tables_dir("sf0.001")), "compat")
     text = df._jdf.queryExecution().executedPlan().toString()
     assert text.count("Exchange hashpartitioning") == 1
+
+
+def test_measures_are_parsed_once_per_line(spark):
+    from tidewater.operators import measures
+    text = plan_text(measures.measure_readings(raw.csv_lines(spark, tables_dir("sf0.001"))))
+    parsing = [node for node in text.splitlines() if "from_csv" in node]
+    assert len(parsing) == 1 and "Project" in parsing[0]

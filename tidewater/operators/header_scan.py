@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.functions import fence
-from tidewater.functions.text import control_trim, csv_fields, csv_header_names, unicode_trim
+from tidewater.functions.text import control_trim, csv_fields, csv_header_names, is_blank
 from tidewater.functions.time import parse_sensor_time
 from tidewater.session import ensure_checkpoint_dir
 from tidewater.sources.file_names import with_name_parts
@@ -49,7 +49,7 @@ def file_headers(csv_lines: DataFrame) -> DataFrame:
         p = F.array_position(F.col("_names"), name)
         return F.when(p > 0, (p - 1).cast("int"))
 
-    return (heads.select("file_path", "station", "kind", names.alias("_names"))
+    return (fence(heads.select("file_path", "station", "kind", names.alias("_names")))
             .select("file_path", "station", "kind",
                     position(F.lit(TIME_HEADER)).alias("ts_pos"),
                     position(temp_name).alias("temp_pos"),
@@ -100,7 +100,7 @@ def cells_by_header(csv_lines: DataFrame, heads: DataFrame, widest: Column,
     row = heads.agg(F.coalesce(F.sum(F.octet_length("file_path") + 64), F.lit(0)).alias("size"),
                     F.coalesce(F.max(widest), F.lit(0)).alias("last")).first()
     side = F.broadcast(heads) if row["size"] <= max_broadcast_bytes else heads
-    data = (csv_lines.filter((F.col("line_no") > 1) & (unicode_trim(F.col("line")) != ""))
+    data = (csv_lines.filter((F.col("line_no") > 1) & ~is_blank(F.col("line")))
             .select("file_path", "line_no", "line"))
     width = row["last"] + 1
     parsed = F.from_csv(F.col("line"), ", ".join(f"c{i} string" for i in range(width)), _CSV_OPTIONS)

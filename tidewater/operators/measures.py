@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidewater.functions import fence
 from tidewater.functions.numeric import exact_mean
 from tidewater.functions.text import control_trim, csv_header_names, strip_to_number
 from tidewater.functions.time import month_start, parse_sensor_time
@@ -24,7 +25,7 @@ MEASURE_KEYS = ("station", "kind", "measure")
 def measured_columns(csv_lines: DataFrame) -> DataFrame:
     """Per readable water or air file: ``ts_pos`` and its ``measures`` (name and position)."""
     heads = with_name_parts(csv_lines.filter(F.col("line_no") == 1)).filter(F.col("kind").isin("wq", "met"))
-    names = heads.select("file_path", "station", "kind", csv_header_names(F.col("line")).alias("names"))
+    names = fence(heads.select("file_path", "station", "kind", csv_header_names(F.col("line")).alias("names")))
     # Of columns with the same name the first counts.
     measures = F.transform(
         F.filter(F.array_distinct("names"), lambda x: F.array_contains("names", F.concat(F.lit(FLAG_PREFIX), x))),
@@ -45,11 +46,12 @@ def measure_readings(csv_lines: DataFrame) -> DataFrame:
     rows = cells_by_header(csv_lines, heads, F.greatest("ts_pos", F.array_max("measures.pos")))
     cells = F.transform("measures", lambda m: F.struct(
         m["name"].alias("measure"), F.get(F.col("_cells"), m["pos"]).alias("text")))
-    timed = rows.withColumn("_time", control_trim(F.get(F.col("_cells"), F.col("ts_pos"))))
-    # The cells become rows before they are read: each is then parsed once.
-    return timed.select("station", "kind", parse_sensor_time(F.col("_time")).alias("ts"), F.inline(cells)).filter(
-        F.col("ts").isNotNull()).select(
-        "station", "kind", "measure", "ts", strip_to_number(F.col("text"), "standard").alias("value")).filter(
+    # Each step is fenced, or the filter after it would parse every line and cell again.
+    timed = fence(rows.withColumn("_time", control_trim(F.get(F.col("_cells"), F.col("ts_pos")))).select(
+        "station", "kind", parse_sensor_time(F.col("_time")).alias("ts"), cells.alias("cells")))
+    texts = timed.filter(F.col("ts").isNotNull()).select("station", "kind", "ts", F.inline("cells"))
+    return fence(texts.select(
+        "station", "kind", "measure", "ts", strip_to_number(F.col("text"), "standard").alias("value"))).filter(
         F.col("value").isNotNull())
 
 
