@@ -64,3 +64,9 @@ def test_measures_are_parsed_once_per_line(spark):
     text = plan_text(measures.measure_readings(raw.csv_lines(spark, tables_dir("sf0.001"))))
     parsing = [node for node in text.splitlines() if "from_csv" in node]
     assert len(parsing) == 1 and "Project" in parsing[0]
+
+
+def test_repeated_readings_are_found_by_sorting(spark):
+    # A hash table would hold nearly every reading, as few station times repeat.
+    text = plan_text(raw.duplicate_readings(spark, tables_dir("sf0.001")))
+    assert "Window" in text and "Aggregate" not in text

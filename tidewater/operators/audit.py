@@ -110,11 +110,18 @@ def contiguous_year_span(readings: DataFrame) -> DataFrame:
 
 
 def duplicate_readings(readings: DataFrame) -> DataFrame:
-    """Station times with more than one reading, and whether the readings agree."""
-    return (readings.groupBy("station", "kind", "ts")
-            .agg(F.count(F.lit(1)).alias("n"), F.count_distinct("temp_c").alias("n_values"),
-                 F.min("temp_c").alias("min_temp"), F.max("temp_c").alias("max_temp"))
-            .filter(F.col("n") > 1))
+    """Station times with more than one reading, and whether the readings agree.
+
+    Nearly every station time is a group of its own, so the readings are sorted, which
+    can spill, and counted in passing; the last reading of a group knows its totals.
+    """
+    group = Window.partitionBy("station", "kind", "ts").orderBy("temp_c")
+    counted = readings.select(
+        "station", "kind", "ts", F.row_number().over(group).cast("bigint").alias("n"),
+        F.dense_rank().over(group).cast("bigint").alias("n_values"),
+        F.min("temp_c").over(group.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("min_temp"),
+        F.col("temp_c").alias("max_temp"), F.lead(F.lit(True)).over(group).alias("_more"))
+    return counted.filter((F.col("n") > 1) & F.col("_more").isNull()).drop("_more")
 
 
 def out_of_year_rows(csv_lines: DataFrame) -> DataFrame:
