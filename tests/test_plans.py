@@ -70,3 +70,16 @@ def test_repeated_readings_are_found_by_sorting(spark):
     # A hash table would hold nearly every reading, as few station times repeat.
     text = plan_text(raw.duplicate_readings(spark, tables_dir("sf0.001")))
     assert "Window" in text and "Aggregate" not in text
+
+
+def test_text_of_station_files_is_not_shuffled(spark, scratch):
+    from tidewater.sources.tables import read_text_files
+    with open(f"{scratch}/abcwq2020.csv", "w") as f:
+        f.write("StationCode,DateTimeStamp,Temp\nabcwq,1/1/2020 00:00,3.5\n")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        text = plan_text(read_text_files(spark, scratch))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "BroadcastHashJoin" in text and "SortMergeJoin" not in text

@@ -17,14 +17,12 @@ from tidewater.functions.text import control_trim, csv_fields, csv_header_names,
 from tidewater.functions.time import parse_sensor_time
 from tidewater.session import ensure_checkpoint_dir
 from tidewater.sources.file_names import with_name_parts
+from tidewater.sources.tables import MAX_BROADCAST_BYTES
 
 TIME_HEADER = "datetimestamp"
 TEMP_HEADER = {"wq": "temp", "met": "atemp"}
 FLAG_PREFIX = "f_"  # the quality flags of a column x stand in column f_x
 POSITIONAL = {"ts": 2, "wq": 6, "met": 7}  # where the positional reader looks
-# Header tables of up to this size are broadcast to the data lines; larger ones
-# are joined with a shuffle on the file path.
-MAX_BROADCAST_BYTES = 64 << 20
 _CSV_OPTIONS = {"sep": ",", "quote": '"', "escape": '"', "mode": "PERMISSIVE"}
 
 # Cell texts pandas reads as missing by default, plus the empty cell.
